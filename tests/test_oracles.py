@@ -1,0 +1,49 @@
+"""Spark queries against their DuckDB SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from oracle_harness import assert_same
+from tradelake.plans import analytics, monitoring, reads, rollups
+from tradelake.plans.oracles import load_oracles
+
+QUERIES = {
+    "daily_throughput": analytics.daily_throughput,
+    "volume_by_symbol": analytics.volume_by_symbol,
+    "late_events_per_window": analytics.late_events_per_window,
+    "lag_history_hourly": analytics.lag_history_hourly,
+    "processing_lag_per_event": analytics.processing_lag_per_event,
+    "top_busiest_minutes": analytics.top_busiest_minutes,
+    "top_symbols_per_day": analytics.top_symbols_per_day,
+    "lag_metric_hourly": analytics.lag_metric_hourly,
+    "consumer_restarts_from_metrics": analytics.consumer_restarts_from_metrics,
+    "refresh_success_rate_daily": monitoring.refresh_success_rate_daily,
+    "log_counters": monitoring.log_counters,
+    "counter_deltas_per_minute": monitoring.counter_deltas_per_minute,
+    "error_alerts": monitoring.error_alerts,
+    "error_ratio_per_period": monitoring.error_ratio_per_period,
+    "slow_processing_alerts": monitoring.slow_processing_alerts,
+    "inactivity_alerts": monitoring.inactivity_alerts,
+    "filter_logs": monitoring.filter_logs,
+    "recent_events_page": reads.recent_events_page,
+    "recent_metric_samples": reads.recent_metric_samples,
+    "latest_metric_values": reads.latest_metric_values,
+    "daily_symbol_rollups": rollups.daily_symbol_rollups,
+    "weekly_symbol_rollups": rollups.weekly_symbol_rollups,
+}
+ORACLES = load_oracles()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_sql(spark, medium_dir, name):
+    assert_same(QUERIES[name](spark, medium_dir), medium_dir, ORACLES[name])
+
+
+@pytest.mark.parametrize("name", ["counter_deltas_per_minute", "inactivity_alerts", "consumer_restarts_from_metrics",
+                                  "slow_processing_alerts", "latest_metric_values", "recent_events_page"])
+def test_odd_tables(spark, name):
+    from conftest import data_dir
+
+    odd = data_dir("odd")
+    assert_same(QUERIES[name](spark, odd), odd, ORACLES[name])

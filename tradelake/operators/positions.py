@@ -57,13 +57,15 @@ def number_rows(
     flags: dict[str, Column] | None = None,
     name: str = "position",
     subranges: int | None = None,
+    group_size: str | None = None,
 ) -> DataFrame:
     """Add ``name`` (1-based position within ``group`` in ``order``) and, for
     each ``flags`` entry, a running count of rows where the flag holds, up to
     and including the row.
 
     ``lead`` must be numeric and non-decreasing along ``order`` within a
-    group (normally the first order column, or its epoch micros).
+    group (normally the first order column, or its epoch micros).  With
+    ``group_size``, that column receives the row count of the row's group.
     """
     flags = flags or {}
     n = subranges or max(DEFAULT_SUBRANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -84,8 +86,10 @@ def number_rows(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_f_{flag}").alias(f"_n_{flag}") for flag in flags]
     )
     before = Window.partitionBy(*group).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
     prefix = totals.select(
         *keys,
+        F.sum("_n").over(whole).alias("_group_size"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         *[F.coalesce(F.sum(f"_n_{flag}").over(before), F.lit(0)).alias(f"_before_{flag}") for flag in flags],
     )
@@ -94,9 +98,11 @@ def number_rows(
         prefix = F.broadcast(prefix)
     out = local.join(prefix, keys, "inner")
     out = out.withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
+    if group_size:
+        out = out.withColumn(group_size, F.col("_group_size").cast("bigint"))
     for flag in flags:
         out = out.withColumn(flag, (F.col(f"_before_{flag}") + F.col(f"_local_{flag}")).cast("bigint"))
-    drop = ["_lead", "_sub", "_local", "_before"] + [
+    drop = ["_lead", "_sub", "_local", "_before", "_group_size"] + [
         c for flag in flags for c in (f"_f_{flag}", f"_local_{flag}", f"_before_{flag}")
     ]
     return out.drop(*drop)
@@ -114,3 +120,16 @@ def previous_row(numbered: DataFrame, position: str, group: tuple[str, ...] = ()
         *[F.col(c).alias(f"prev_{c}") for c in cols],
     )
     return numbered.join(prev, [*group, position], "left")
+
+
+def nearest_rank(df: DataFrame, value: str, group: tuple[str, ...], p: float, name: str) -> DataFrame:
+    """Exact nearest-rank percentile per group: the value at 1-based position
+    ``ceil(p * n)`` of the group's ascending values.  Returns ``group`` columns,
+    ``n`` and ``name``.  Each group is split into balanced sub-ranges, so a
+    group holding most rows still spreads over many tasks.
+    """
+    numbered = number_rows(df.select(*group, value), [F.col(value)], F.col(value), group=group,
+                           name="_rank", group_size="n")
+    # Decimal, not double: 0.95 * 100 must be exactly 95.
+    target = F.ceil(F.lit(str(p)).cast("decimal(12,9)") * F.col("n"))
+    return numbered.filter(F.col("_rank") == target).select(*group, "n", F.col(value).alias(name))
