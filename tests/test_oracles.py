@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle_harness import assert_same
-from tradelake.plans import analytics, monitoring, reads, rollups
+from tradelake.plans import analytics, audit, monitoring, reads, rollups
 from tradelake.plans.oracles import load_oracles
 
 QUERIES = {
@@ -31,6 +31,9 @@ QUERIES = {
     "latest_metric_values": reads.latest_metric_values,
     "daily_symbol_rollups": rollups.daily_symbol_rollups,
     "weekly_symbol_rollups": rollups.weekly_symbol_rollups,
+    "reconcile_load_runs": audit.reconcile_load_runs,
+    "run_processing_rate": audit.run_processing_rate,
+    "run_processing_time_stats": audit.run_processing_time_stats,
 }
 ORACLES = load_oracles()
 
@@ -41,7 +44,8 @@ def test_query_matches_sql(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize("name", ["counter_deltas_per_minute", "inactivity_alerts", "consumer_restarts_from_metrics",
-                                  "slow_processing_alerts", "latest_metric_values", "recent_events_page"])
+                                  "slow_processing_alerts", "latest_metric_values", "recent_events_page",
+                                  "reconcile_load_runs", "run_processing_time_stats"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions import json as J
+from tradelake.operators.fence import fence
 
 STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
@@ -44,12 +45,12 @@ def decode_envelopes(requests: DataFrame, body_col: str = "body") -> DataFrame:
         .when(~data_present, F.lit("missing_data"))
         .when(~base64_ok, F.lit("invalid_base64"))
     )
-    return staged.select(
+    return fence(staged.select(
         *[c for c in requests.columns],
         F.when(J.kind(F.col("_message_id")) == F.lit("STRING"), J.as_text(F.col("_message_id"))).alias("message_id"),
         F.when(error.isNull(), F.unbase64(data_text)).alias("data_bytes"),
         error.alias("envelope_error"),
-    )
+    ), keep=list(requests.columns))
 
 
 def push_envelopes(requests: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def validate_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.col("payload_text").alias("payload_text"),
         reason.alias("reason"),
     )
-    return staged.select(*keep, F.inline(F.array(verdict)))
+    return fence(staged.select(*keep, verdict.alias("_verdict")), keep=keep).select(*keep, "_verdict.*")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
