@@ -45,29 +45,38 @@ def _bounds(df: DataFrame, col: str):
 
 def counter_deltas(logs: DataFrame, seconds: int = 60, offset_seconds: int = 0) -> DataFrame:
     """Count of each counter per period, idle periods as 0, first to last counted period."""
-    spark = logs.sparkSession
     records = counted(distinct_records(logs))
     counts = records.groupBy(
         "counter", floor_to_period(F.col("timestamp_utc"), seconds, offset_seconds).alias("period_start")
     ).agg(F.count(F.lit(1)).alias("count"))
+    return fill_counter_periods(counts, seconds, offset_seconds)
+
+
+def fill_counter_periods(counts: DataFrame, seconds: int = 60, offset_seconds: int = 0) -> DataFrame:
+    """Every counter and period from the first to the last counted period; missing counts as 0."""
+    spark = counts.sparkSession
     lo, hi = _bounds(counts, "period_start")
     if lo is None:
-        return counts
+        return counts.select("counter", "period_start", F.col("count").cast("bigint"))
     names = F.array(*[F.lit(n) for n in counter_names()])
     grid = period_grid(spark, lo, hi, seconds, offset_seconds).select("period_start", F.explode(names).alias("counter"))
     out = grid.join(counts, ["counter", "period_start"], "left")
     return out.select("counter", "period_start", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
+def error_rule(counter_col: str = "counter"):
+    """Alert rule of an error counter, null for other counters."""
+    rule = F.when(F.lit(False), F.lit(None).cast("string"))
+    for name, counter in ALERT_RULES:
+        rule = rule.when(F.col(counter_col) == counter, F.lit(name))
+    return rule
+
+
 def error_alerts(logs: DataFrame, seconds: int = 300, threshold: int = 0) -> DataFrame:
     """One row per rule and period whose error count exceeds ``threshold``."""
-    rule_of = dict((c, r) for r, c in ALERT_RULES)
-    records = counted(distinct_records(logs)).filter(F.col("counter").isin(list(rule_of)))
-    rule = F.when(F.lit(False), F.lit(None))
-    for counter, name in rule_of.items():
-        rule = rule.when(F.col("counter") == counter, F.lit(name))
-    counts = records.groupBy(
-        rule.alias("rule"), floor_to_period(F.col("timestamp_utc"), seconds).alias("period_start")
+    records = counted(distinct_records(logs))
+    counts = records.select(error_rule().alias("rule"), "timestamp_utc").filter(F.col("rule").isNotNull()).groupBy(
+        "rule", floor_to_period(F.col("timestamp_utc"), seconds).alias("period_start")
     ).agg(F.count(F.lit(1)).alias("error_count"))
     return counts.filter(F.col("error_count") > threshold)
 
