@@ -21,9 +21,10 @@ def data_dir(scale: str) -> str:
 def spark():
     from tradelake.session import build_session
 
-    checkpoints = tempfile.mkdtemp(prefix="tradelake-tests-")
-    session = build_session("local[4]", app_name="tradelake-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": checkpoints})
+    session = build_session("local[4]", app_name="tradelake-tests", shuffle_partitions=4)
+    # Only an unset checkpoint folder gets a scratch folder of the test run.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradelake-tests-"))
     yield session
     session.stop()
 

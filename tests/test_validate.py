@@ -142,3 +142,23 @@ def test_envelopes(spark, body, error):
     assert brute.unwrap(body)[1] == error
     if error is None:
         assert bytes(row["data_bytes"]) == brute.unwrap(body)[0]
+
+
+def test_encode_round_trip(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tradelake.operators.encode import encode_events
+    from tradelake.sources.tables import read_table
+
+    stored = read_table(spark, small_dir, "stored_events")
+    lines = encode_events(stored)
+    decoded = validate_payloads(lines.select(F.col("event_id").alias("key"), F.encode("line", "UTF-8").alias("value")))
+    cols = ["event_id", "symbol", "price", "quantity", "event_timestamp"]
+    got = decoded.filter(F.col("status") == "ok").select(*cols)
+    assert decoded.filter(F.col("status") != "ok").count() == 0
+    assert got.exceptAll(stored.select(*cols)).count() == 0
+    assert stored.select(*cols).exceptAll(got).count() == 0
+    for row in lines.limit(20).collect():
+        obj = json.loads(row["line"])
+        assert set(obj) == {"schema_version", "event_id", "symbol", "event_type", "price", "quantity", "event_timestamp"}
+        assert len(obj["price"].split(".")[1]) == 8 and obj["event_timestamp"].endswith("Z")

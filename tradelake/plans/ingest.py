@@ -25,6 +25,17 @@ from tradelake.sources.tables import table_path
 DEFAULT_METRICS_CLOCK = dt.datetime(2026, 3, 20, 0, 0, 0)
 
 
+def encode_stored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events as contract JSON Lines, written as text files and read back."""
+    from tradelake.operators.encode import encode_events
+
+    t = tables(spark, tables_dir)
+    folder = new_run_folder(spark, "encoded")
+    encode_events(t("stored_events")).select("line").write.mode("overwrite").text(folder)
+    lines = spark.read.text(folder).withColumnRenamed("value", "line")
+    return lines.select(F.get_json_object("line", "$.event_id").alias("event_id"), "line")
+
+
 def validate_trade_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict and typed event for every raw trade record, repeats included."""
     t = tables(spark, tables_dir)
