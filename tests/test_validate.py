@@ -98,17 +98,20 @@ def test_coerced_values(spark):
     assert got["half"]["price"] == Decimal("0.00000003")
 
 
-def test_matches_brute_force_on_messages(spark, medium_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_brute_force_on_messages(spark, scale):
+    from conftest import data_dir
     from tradelake.operators.validate import validate_messages
     from tradelake.sources.tables import read_table
 
+    medium_dir = data_dir(scale)
     got = validate_messages(read_table(spark, medium_dir, "trade_messages")).toPandas()
     raw = pd.read_parquet(f"{medium_dir}/trade_messages.parquet")
     assert len(got) == len(raw)
     expected = raw.assign(**pd.DataFrame([brute.validate(v) for v in raw["value"]]))
     key = ["topic", "partition", "offset"]
-    merged = got.merge(expected.drop_duplicates(key), on=key, suffixes=("", "_want"))
-    assert len(merged) == len(got.drop_duplicates(key)) or len(merged) >= len(raw.drop_duplicates(key))
+    merged = got.drop_duplicates(key).merge(expected.drop_duplicates(key), on=key, suffixes=("", "_want"))
+    assert len(merged) == len(raw.drop_duplicates(key))
     for col in ("status", "stage", "event_id", "symbol"):
         a = merged[col].fillna("<null>")
         b = merged[f"{col}_want"].fillna("<null>")
@@ -162,3 +165,18 @@ def test_encode_round_trip(spark, small_dir):
         obj = json.loads(row["line"])
         assert set(obj) == {"schema_version", "event_id", "symbol", "event_type", "price", "quantity", "event_timestamp"}
         assert len(obj["price"].split(".")[1]) == 8 and obj["event_timestamp"].endswith("Z")
+
+
+def test_push_outcomes_match_brute_force(spark):
+    from conftest import data_dir
+    from tradelake.operators.outcomes import push_outcomes
+    from tradelake.sources.tables import read_table
+
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        got = {r["request_id"]: r for r in push_outcomes(read_table(spark, folder, "push_requests")).collect()}
+        raw = pd.read_parquet(f"{folder}/push_requests.parquet")
+        for row in raw.itertuples():
+            data, error = brute.unwrap(row.body)
+            want = "envelope" if error else (brute.validate(data)["stage"] or "ok")
+            assert (got[row.request_id]["stage"] or "ok") == want, (scale, row.request_id, row.body[:200])

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tradelake.operators import analytics as A
 from tradelake.operators.outcomes import push_outcomes, trade_outcomes, without_copies
-from tradelake.plans.common import tables
+from tradelake.plans.common import checkpointed, tables
+
+# Columns of validated trade records the redelivery reports read.
+_REPORT_COLUMNS = ("event_id", "topic", "received_at", "arrival", "status", "symbol", "price", "quantity",
+                   "event_timestamp")
 
 
 def daily_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,18 +63,29 @@ def approx_distinct_ids_per_day(spark: SparkSession, tables_dir: str) -> DataFra
     return A.approx_distinct_ids_per_day(_accepted_trades(t))
 
 
+def _validated_once(t) -> DataFrame:
+    """Distinct validated trade records, narrowed and materialised once.
+
+    The reports read them in several branches; materialising keeps the JSON
+    parsing to one pass.
+    """
+    distinct = without_copies(trade_outcomes(t("trade_messages")))
+    return checkpointed(distinct.select(*_REPORT_COLUMNS))
+
+
 def redelivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    distinct = without_copies(trade_outcomes(t("trade_messages")))
-    return A.redelivery_counts(distinct, t("stored_events").select("event_id"))
+    return A.redelivery_counts(_validated_once(t), t("stored_events").select("event_id"))
 
 
 def conflicting_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    return A.conflicting_redeliveries(_accepted_trades(t), t("stored_events"))
+    accepted = _validated_once(t).filter(F.col("status") == "ok")
+    return A.conflicting_redeliveries(accepted, t("stored_events"))
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     both = trade_outcomes(t("trade_messages")).unionByName(push_outcomes(t("push_requests")))
-    return A.rejection_summary(without_copies(both))
+    narrow = without_copies(both).select("source", "received_at", "status", "stage")
+    return A.rejection_summary(checkpointed(narrow))
