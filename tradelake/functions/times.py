@@ -21,7 +21,8 @@ def floor_to_period(ts: Column, seconds: int, offset_seconds: int = 0) -> Column
     width = seconds * MICROS_PER_SECOND
     offset = offset_seconds * MICROS_PER_SECOND
     micros = F.unix_micros(ts) - F.lit(offset)
-    return F.timestamp_micros(F.floor(micros / F.lit(width)).cast("long") * F.lit(width) + F.lit(offset))
+    # Integer arithmetic: pmod is non-negative, so this floors before 1970 too.
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)) + F.lit(offset))
 
 
 def utc_minute(ts: Column) -> Column:
@@ -32,14 +33,19 @@ def utc_hour(ts: Column) -> Column:
     return floor_to_period(ts, 3600)
 
 
+def _epoch_day(ts: Column) -> Column:
+    micros = F.unix_micros(ts)
+    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_epoch_day(ts))
 
 
 def iso_week_monday(ts: Column) -> Column:
     """Monday (UTC date) of the ISO week holding ``ts``; 1970-01-01 was a Thursday."""
-    day = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    day = _epoch_day(ts)
     return F.date_from_unix_date(day - F.pmod(day + F.lit(3), F.lit(7)))
 
 

@@ -195,9 +195,13 @@ def id_prefixes(event_id: Column) -> Column:
 def match_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows whose ``event_id`` starts with a run's prefix, tagged with the run's ``path``.
 
-    Ids that hold no dash cannot start with a prefix and are skipped.
+    Ids not starting with ``loadtest-`` cannot start with a run prefix and are
+    skipped before the expansion.
     """
-    candidates = rows.filter(F.col("event_id").contains("-")).withColumn("prefix", F.explode(id_prefixes(F.col("event_id"))))
+    # Every run prefix starts with "loadtest-"; other ids cannot match.
+    candidates = rows.filter(F.col("event_id").startswith("loadtest-")).withColumn(
+        "prefix", F.explode(id_prefixes(F.col("event_id")))
+    )
     return candidates.join(run_prefixes(runs).select("path", "prefix"), "prefix")
 
 

@@ -39,9 +39,26 @@ def earliest_per_event(accepted: DataFrame, order: str = "arrival", carry: tuple
     return best.select("event_id", *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
-def drop_known(batch: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose ``event_id`` is not in ``known_ids`` (exact match)."""
-    return batch.join(known_ids.select("event_id"), "event_id", "left_anti")
+# A batch with at most this many distinct ids is broadcast to filter the stored
+# ids (about 100 bytes per id, so tens of MB at the limit).
+BROADCAST_BATCH_IDS = 500_000
+
+
+def drop_known(batch: DataFrame, known_ids: DataFrame, batch_ids_bound: int | None = None) -> DataFrame:
+    """Rows of ``batch`` whose ``event_id`` is not in ``known_ids`` (exact match).
+
+    A left anti join can only broadcast its right side, the stored ids, which
+    grow without bound.  When the caller has checked that the batch holds at
+    most ``BROADCAST_BATCH_IDS`` ids, the stored ids are first semi-joined
+    with the broadcast batch ids (a scan of one column, no shuffle of the
+    history), and the batch is anti-joined with that small result.
+    """
+    stored = known_ids.select("event_id")
+    if batch_ids_bound is not None and batch_ids_bound <= BROADCAST_BATCH_IDS:
+        ids = F.broadcast(batch.select("event_id").distinct())
+        seen = stored.join(ids, "event_id", "left_semi")
+        return batch.join(F.broadcast(seen), "event_id", "left_anti")
+    return batch.join(stored, "event_id", "left_anti")
 
 
 def to_bronze(winners: DataFrame, ingested_at: Column) -> DataFrame:
@@ -59,13 +76,17 @@ def to_bronze(winners: DataFrame, ingested_at: Column) -> DataFrame:
     )
 
 
-def new_bronze_rows(outcomes: DataFrame, known_ids: DataFrame, ingested_at: Column) -> DataFrame:
-    """Bronze rows to append for a batch of outcomes (both transports allowed)."""
+def new_bronze_rows(outcomes: DataFrame, known_ids: DataFrame, ingested_at: Column,
+                    batch_rows: int | None = None) -> DataFrame:
+    """Bronze rows to append for a batch of outcomes (both transports allowed).
+
+    ``batch_rows``, when the caller has counted the batch, bounds its ids.
+    """
     accepted = outcomes.filter(F.col("status") == "ok")
     winners = earliest_per_event(
         accepted, "arrival", ("symbol", "price", "quantity", "event_timestamp", "source_topic", "payload_text")
     )
-    return to_bronze(drop_known(winners, known_ids), ingested_at)
+    return to_bronze(drop_known(winners, known_ids, batch_rows), ingested_at)
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ from tradelake.functions.times import MICROS_PER_DAY
 def iso_utc(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffffZ`` of a timestamp, independent of the session zone."""
     micros = F.unix_micros(ts)
-    day = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
-    rest = micros - day.cast("long") * F.lit(MICROS_PER_DAY)
+    rest = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    day = ((micros - rest) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.concat(
         F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
         F.format_string(

@@ -120,7 +120,8 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
     try:
         report = IngestReport(batch_id=batch_id)
         report.touched_dates = touched_dates(batch)
-        rows = new_bronze_rows(batch, pipeline.bronze.ids(spark), now)
+        report.messages = batch.count()  # persisted: a cheap, proven bound on the batch's ids
+        rows = new_bronze_rows(batch, pipeline.bronze.ids(spark), now, batch_rows=report.messages)
         report.new_rows = _write_counted(rows, pipeline.bronze.append)
         if write_side_tables:
             pipeline.dead_letters.write_batch(dead_letter_rows(batch), batch_id)

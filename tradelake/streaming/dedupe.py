@@ -28,11 +28,15 @@ def start_dedupe(outcomes_stream: DataFrame, stored_ids: DataFrame, root: str, c
 
     def run(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        accepted = batch_df.filter(F.col("status") == "ok")
-        winners = earliest_per_event(accepted, "arrival", FIELDS)
-        earlier = emitted.read(spark, with_batch=True).filter(F.col("batch_id") < batch_id).select("event_id")
-        fresh = drop_known(drop_known(winners, stored_ids), earlier)
-        emitted.write_batch(fresh.select("event_id", *FIELDS), batch_id)
+        accepted = batch_df.filter(F.col("status") == "ok").persist()
+        try:
+            bound = accepted.count()  # micro-batch size: a checked bound for the broadcast path
+            winners = earliest_per_event(accepted, "arrival", FIELDS)
+            earlier = emitted.read(spark, with_batch=True).filter(F.col("batch_id") < batch_id).select("event_id")
+            fresh = drop_known(drop_known(winners, stored_ids, bound), earlier, bound)
+            emitted.write_batch(fresh.select("event_id", *FIELDS), batch_id)
+        finally:
+            accepted.unpersist()
 
     return (
         outcomes_stream.writeStream.foreachBatch(run)
