@@ -51,3 +51,23 @@ def test_odd_tables(spark, name):
 
     odd = data_dir("odd")
     assert_same(QUERIES[name](spark, odd), odd, ORACLES[name])
+
+
+def test_negative_offset_page_is_empty_with_the_page_schema(spark, small_dir):
+    page = reads.recent_events_page(spark, small_dir, limit=10, offset=-1)
+    assert page.count() == 0
+    assert page.schema == reads.recent_events_page(spark, small_dir, limit=10, offset=0).schema
+
+
+def test_refresh_writes_one_log_record(spark, small_dir):
+    from tradelake.plans.jobs import Pipeline, run_refresh
+    from tradelake.session import new_run_folder
+    from tradelake.sources.sinks import BatchTable
+    from tradelake.sources.tables import table_path
+
+    p = Pipeline.at(new_run_folder(spark, "refresh-test"), bronze_base=table_path(small_dir, "stored_events"))
+    rows = run_refresh(spark, p.bronze, p.silver, p.logs)
+    assert rows == p.silver.read(spark).count() > 0
+    logs = BatchTable(p.logs.root + "_refresh", p.logs.schema).read(spark).collect()
+    assert len(logs) == 1 and logs[0]["status"] == "ok" and logs[0]["service"] == "rollup-refresh-job"
+    assert logs[0]["error_message"] is None and logs[0]["event_id"] is None

@@ -34,9 +34,10 @@ def recent_events_page(bronze: DataFrame, limit: int = 20, offset: int = 0) -> D
     order = [F.col("ingested_at").desc(), F.col("event_id").desc()]
     cols = ["event_id", "symbol", "event_type", "price", "quantity", "event_timestamp", "ingested_at", "source_topic"]
     if offset < 0:
-        return bronze.select(F.lit(None).cast("bigint").alias("position"), *cols).limit(0)
-    page = bronze.select(*cols).orderBy(*order).offset(offset).limit(n)
-    page = _numbered(page, order, offset + 1)
+        # A negative offset is rejected: the page is empty.
+        page = bronze.select(F.lit(None).cast("bigint").alias("position"), *cols).limit(0)
+    else:
+        page = _numbered(bronze.select(*cols).orderBy(*order).offset(offset).limit(n), order, offset + 1)
     return page.select(
         "position", "event_id", "symbol", "event_type",
         F.col("price").cast("double").alias("price"), F.col("quantity").cast("double").alias("quantity"),

@@ -40,14 +40,17 @@ def recent_rollups_from_messages(spark: SparkSession, tables_dir: str, limit: in
 
 
 def refresh_minute_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full silver refresh over all stored events; returns the silver table written."""
-    tables(spark, tables_dir)
-    bronze = BronzeTable(root=new_run_folder(spark, "bronze"), base=table_path(tables_dir, "stored_events"))
-    silver = SilverTable(new_run_folder(spark, "silver"))
-    from tradelake.plans.jobs import run_refresh
+    """Full silver refresh over all stored events; returns the silver table written.
 
-    run_refresh(spark, bronze, silver, log_root=None)
-    return silver.read(spark)
+    The run also writes one refresh log record (status and duration) and
+    raises when the refresh fails.
+    """
+    from tradelake.plans.jobs import Pipeline, run_refresh
+
+    tables(spark, tables_dir)
+    p = Pipeline.at(new_run_folder(spark, "full-refresh"), bronze_base=table_path(tables_dir, "stored_events"))
+    run_refresh(spark, p.bronze, p.silver, p.logs)
+    return p.silver.read(spark)
 
 
 def refresh_rollups_for_dates(spark: SparkSession, tables_dir: str,
