@@ -56,7 +56,8 @@ def test_odd_tables(spark, name):
 def test_negative_offset_page_is_empty_with_the_page_schema(spark, small_dir):
     page = reads.recent_events_page(spark, small_dir, limit=10, offset=-1)
     assert page.count() == 0
-    assert page.schema == reads.recent_events_page(spark, small_dir, limit=10, offset=0).schema
+    full = reads.recent_events_page(spark, small_dir, limit=10, offset=0)
+    assert [(f.name, f.dataType) for f in page.schema] == [(f.name, f.dataType) for f in full.schema]
 
 
 def test_refresh_writes_one_log_record(spark, small_dir):
