@@ -99,3 +99,24 @@ def test_nearest_rank(spark):
     a = sorted(v for g, v in rows if g == "a")
     assert got["a"]["p95"] == a[95 - 1] and got["a"]["n"] == 100
     assert got["b"]["p95"] == 2.0
+
+
+def test_ingest_lag_percentiles_within_rank_error(spark, medium_dir):
+    import math
+
+    from tradelake.plans import analytics
+
+    got = analytics.ingest_lag_percentiles(spark, medium_dir).toPandas()
+    stored = pd.read_parquet(f"{medium_dir}/stored_events.parquet")
+    stored["lag"] = (stored.ingested_at - stored.event_timestamp).dt.total_seconds()
+    stored["hour"] = stored.ingested_at.dt.floor("h").dt.tz_localize(None)
+    groups = {k: sorted(g.lag) for k, g in stored.groupby(["hour", "source_topic"])}
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        values = groups[(pd.Timestamp(r.hour_start), r.source_topic)]
+        n = len(values)
+        assert r.events == n
+        for p, v in ((0.5, r.p50_lag_seconds), (0.95, r.p95_lag_seconds), (0.99, r.p99_lag_seconds)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n)

@@ -65,6 +65,21 @@ def lag_history_hourly(bronze: DataFrame) -> DataFrame:
     )
 
 
+def ingest_lag_percentiles(bronze: DataFrame) -> DataFrame:
+    """Approximate hourly 50th/95th/99th percentiles of ingest lag per source topic.
+
+    Percentiles come from ``percentile_approx`` (a mergeable sketch, combined
+    map-side); each value is a lag of the group within 1/10000 of its rank.
+    """
+    lag = seconds_between(F.col("event_timestamp"), F.col("ingested_at"))
+    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
+    agg = bronze.groupBy(utc_hour(F.col("ingested_at")).alias("hour_start"), "source_topic").agg(
+        F.count(F.lit(1)).alias("events"), q.alias("_q")
+    )
+    return agg.select("hour_start", "source_topic", "events",
+                      *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50_lag_seconds", "p95_lag_seconds", "p99_lag_seconds"))])
+
+
 def processing_lag_per_event(bronze: DataFrame) -> DataFrame:
     """Ingest lag per stored event; milliseconds rounded half-even."""
     lag = _lag_micros()

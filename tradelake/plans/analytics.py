@@ -30,6 +30,11 @@ def lag_history_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.lag_history_hourly(tables(spark, tables_dir)("stored_events"))
 
 
+def ingest_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly ingest-lag percentiles per source topic, from stored events."""
+    return A.ingest_lag_percentiles(tables(spark, tables_dir)("stored_events"))
+
+
 def processing_lag_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.processing_lag_per_event(tables(spark, tables_dir)("stored_events"))
 
