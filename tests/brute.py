@@ -1,4 +1,4 @@
-"""Row-at-a-time Python versions of the contract and rollups, used as test oracles.
+"""Row-at-a-time Python versions of the contract and rollups, used as expected results.
 
 These are slow, obvious implementations of the same rules; tests compare the
 Spark operators with them on small inputs.

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from oracle_harness import assert_same
+from sql_compare import assert_same
 from tradelake.plans import analytics, audit, monitoring, reads, rollups
-from tradelake.plans.oracles import load_oracles
+from tradelake.plans.expected_sql import load_expected_sql
 
 QUERIES = {
     "daily_throughput": analytics.daily_throughput,
@@ -35,12 +35,12 @@ QUERIES = {
     "run_processing_rate": audit.run_processing_rate,
     "run_processing_time_stats": audit.run_processing_time_stats,
 }
-ORACLES = load_oracles()
+EXPECTED = load_expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_sql(spark, medium_dir, name):
-    assert_same(QUERIES[name](spark, medium_dir), medium_dir, ORACLES[name])
+    assert_same(QUERIES[name](spark, medium_dir), medium_dir, EXPECTED[name])
 
 
 @pytest.mark.parametrize("name", ["counter_deltas_per_minute", "inactivity_alerts", "consumer_restarts_from_metrics",
@@ -50,7 +50,7 @@ def test_odd_tables(spark, name):
     from conftest import data_dir
 
     odd = data_dir("odd")
-    assert_same(QUERIES[name](spark, odd), odd, ORACLES[name])
+    assert_same(QUERIES[name](spark, odd), odd, EXPECTED[name])
 
 
 def test_negative_offset_page_is_empty_with_the_page_schema(spark, small_dir):

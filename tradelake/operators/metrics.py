@@ -20,20 +20,28 @@ LATEST_OFFSET = "latest_processed_offset"
 LAG_SECONDS = "processing_lag_seconds"
 ERRORS_TOTAL = "consumer_errors_total"
 
+# Batches up to this many rows are numbered without splitting groups.
+SINGLE_RANGE_ROWS = 200_000
+
 SAMPLE_COLUMNS = ("seq", "metric_id", "metric_name", "metric_value", "measured_at")
 # Samples per message; metric ids rise with seq, then in this order.
 SLOTS = 4
 
 
 def number_messages(outcomes: DataFrame, order: list[Column], lead: Column, group: tuple[str, ...] = (),
-                    start_seq: Column | None = None, start_count: Column | None = None) -> DataFrame:
+                    start_seq: Column | None = None, start_count: Column | None = None,
+                    rows_bound: int | None = None) -> DataFrame:
     """Add ``seq`` (1-based arrival position) and ``processed`` (running ok count).
 
     ``start_seq`` / ``start_count`` offset both, so counts can continue from
     earlier batches.
     """
+    # A batch of checked small size is numbered in one sub-range per group,
+    # which skips the quantile pass.
+    subranges = 1 if rows_bound is not None and rows_bound <= SINGLE_RANGE_ROWS else None
     numbered = number_rows(
-        outcomes, order, lead, group=group, flags={"processed": F.col("status") == "ok"}, name="seq"
+        outcomes, order, lead, group=group, flags={"processed": F.col("status") == "ok"}, name="seq",
+        subranges=subranges,
     )
     if start_seq is not None:
         numbered = numbered.withColumn("seq", F.col("seq") + start_seq)

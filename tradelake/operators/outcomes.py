@@ -8,6 +8,10 @@ writes, dead letters, metrics and logs are written once for both:
 received_at, arrival, payload, status, stage, event_id, symbol, price,
 quantity, event_timestamp, payload_text, reason, source_topic``
 
+``payload`` (the raw bytes, kept for dead letters) is filled on rejected
+messages only and ``payload_text`` (the accepted JSON, kept for bronze) on
+accepted ones, so each message's text travels through shuffles once.
+
 ``arrival`` is a struct that orders messages the way they arrived: by
 ``received_at``, then trade records before push deliveries on equal times,
 then ``(topic, partition, offset)`` or ``request_id`` within a source.
@@ -52,9 +56,10 @@ def trade_outcomes(messages: DataFrame) -> DataFrame:
         F.lit(0).alias("source_rank"),
         "topic", "partition", "offset", "request_id", "received_at",
         _arrival(0).alias("arrival"),
-        F.col("value").alias("payload"),
+        F.when(F.col("status") != "ok", F.col("value")).alias("payload"),
         "status", "stage", "event_id", "symbol", "price", "quantity", "event_timestamp",
-        "payload_text", "reason",
+        F.when(F.col("status") == "ok", F.col("payload_text")).alias("payload_text"),
+        "reason",
         F.col("topic").alias("source_topic"),
     )
 
@@ -79,7 +84,8 @@ def push_outcomes(requests: DataFrame) -> DataFrame:
         F.lit(1).alias("source_rank"),
         "topic", "partition", "offset", "request_id", "received_at",
         _arrival(1).alias("arrival"),
-        F.encode(F.col("body"), "UTF-8").alias("payload"),
+        F.when(F.col("status").isNull() | (F.col("status") != "ok") | enveloped,
+               F.encode(F.col("body"), "UTF-8")).alias("payload"),
         F.when(enveloped, F.lit("error")).otherwise(F.col("status")).alias("status"),
         F.when(enveloped, F.lit("envelope")).otherwise(F.col("stage")).alias("stage"),
         F.when(~enveloped, F.col("event_id")).alias("event_id"),
@@ -87,7 +93,7 @@ def push_outcomes(requests: DataFrame) -> DataFrame:
         F.when(~enveloped, F.col("price")).alias("price"),
         F.when(~enveloped, F.col("quantity")).alias("quantity"),
         F.when(~enveloped, F.col("event_timestamp")).alias("event_timestamp"),
-        F.when(~enveloped, F.col("payload_text")).alias("payload_text"),
+        F.when(~enveloped & (F.col("status") == "ok"), F.col("payload_text")).alias("payload_text"),
         F.when(enveloped, F.concat(F.lit("envelope rejected: "), F.col("envelope_error")))
         .otherwise(F.col("reason")).alias("reason"),
         F.lit(PUSH_SOURCE_TOPIC).alias("source_topic"),

@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.times import utc_date
-from tradelake.operators.bronze import BRONZE_COLUMNS, earliest_per_event, drop_known
+from tradelake.operators.bronze import drop_known
 from tradelake.operators.envelopes import push_envelopes
 from tradelake.operators.logs import LOG_COLUMNS
 from tradelake.operators.outcomes import (

@@ -20,7 +20,6 @@ import datetime as dt
 import time
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from tradelake.operators.logs import (
 from tradelake.operators.metrics import consumer_samples, number_messages
 from tradelake.operators.outcomes import PUSH_SOURCE, TRADE_SOURCE, without_copies
 from tradelake.operators.silver import SilverTable, refresh_silver, _write_counted
-from tradelake.plans.common import clock_column
+from tradelake.plans.common import checkpointed, clock_column
 from tradelake.sources.sinks import BatchTable
 from tradelake.sources.tables import DEAD_LETTERS, WORKER_LOGS
 
@@ -93,14 +92,15 @@ def metric_rows(numbered: DataFrame, now) -> DataFrame:
     return consumer_samples(numbered, now, with_offset=F.col("source") == TRADE_SOURCE)
 
 
-def number_by_source(distinct: DataFrame, start: DataFrame | None = None) -> DataFrame:
+def number_by_source(distinct: DataFrame, start: DataFrame | None = None, rows_bound: int | None = None) -> DataFrame:
     """Arrival position and running ok count per transport, in one pass.
 
     ``start`` (columns ``source, start_seq, start_count``), when given, holds
     the position and count reached by earlier batches, so counts continue
     across micro-batches and restarts.
     """
-    numbered = number_messages(distinct, [F.col("arrival")], F.unix_micros(F.col("received_at")), group=("source",))
+    numbered = number_messages(distinct, [F.col("arrival")], F.unix_micros(F.col("received_at")), group=("source",),
+                               rows_bound=rows_bound)
     if start is None:
         return numbered
     s = F.broadcast(start)  # one row per transport
@@ -116,33 +116,32 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
     """Store one batch of outcomes; see the module doc for the write order."""
     started = time.monotonic()
     now = clock_column(clock)
-    batch = without_copies(outcomes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = IngestReport(batch_id=batch_id)
-        report.touched_dates = touched_dates(batch)
-        report.messages = batch.count()  # persisted: a cheap, proven bound on the batch's ids
-        rows = new_bronze_rows(batch, pipeline.bronze.ids(spark), now, batch_rows=report.messages)
-        report.new_rows = _write_counted(rows, pipeline.bronze.append)
-        if write_side_tables:
-            pipeline.dead_letters.write_batch(dead_letter_rows(batch), batch_id)
-            numbered = number_by_source(batch, start)
-            pipeline.metrics.write_batch(metric_rows(numbered, now), batch_id)
-            elapsed_ms = (time.monotonic() - started) * 1000.0
-            trade_logs = processing_log_records(
-                batch.filter(F.col("source") == TRADE_SOURCE), now, F.lit(elapsed_ms),
-                service=CONSUMER_SERVICE, component=CONSUMER_COMPONENT,
-            )
-            push_logs = processing_log_records(batch.filter(F.col("source") == PUSH_SOURCE), now, F.lit(elapsed_ms))
-            logs = trade_logs.withColumn("source", F.lit(TRADE_SOURCE)).unionByName(
-                push_logs.withColumn("source", F.lit(PUSH_SOURCE))
-            )
-            pipeline.logs.write_batch(logs.select("source", "source_ref", *LOG_COLUMNS), batch_id)
-        if refresh and report.touched_dates:
-            report.silver_rows = run_refresh(spark, pipeline.bronze, pipeline.silver, pipeline.logs,
-                                             dates=report.touched_dates, clock=clock, batch_id=batch_id)
-        return report
-    finally:
-        batch.unpersist()
+    # Validated once and written to the shared checkpoint folder: every write
+    # below reads it, and a lost executor never re-runs the parsing.
+    batch = checkpointed(without_copies(outcomes))
+    report = IngestReport(batch_id=batch_id)
+    report.touched_dates = touched_dates(batch)
+    report.messages = batch.count()  # materialised: a cheap, proven bound on the batch's ids
+    rows = new_bronze_rows(batch, pipeline.bronze.ids(spark), now, batch_rows=report.messages)
+    report.new_rows = _write_counted(rows, pipeline.bronze.append)
+    if write_side_tables:
+        pipeline.dead_letters.write_batch(dead_letter_rows(batch), batch_id)
+        numbered = number_by_source(batch, start, rows_bound=report.messages)
+        pipeline.metrics.write_batch(metric_rows(numbered, now), batch_id)
+        elapsed_ms = (time.monotonic() - started) * 1000.0
+        trade_logs = processing_log_records(
+            batch.filter(F.col("source") == TRADE_SOURCE), now, F.lit(elapsed_ms),
+            service=CONSUMER_SERVICE, component=CONSUMER_COMPONENT,
+        )
+        push_logs = processing_log_records(batch.filter(F.col("source") == PUSH_SOURCE), now, F.lit(elapsed_ms))
+        logs = trade_logs.withColumn("source", F.lit(TRADE_SOURCE)).unionByName(
+            push_logs.withColumn("source", F.lit(PUSH_SOURCE))
+        )
+        pipeline.logs.write_batch(logs.select("source", "source_ref", *LOG_COLUMNS), batch_id)
+    if refresh and report.touched_dates:
+        report.silver_rows = run_refresh(spark, pipeline.bronze, pipeline.silver, pipeline.logs,
+                                         dates=report.touched_dates, clock=clock, batch_id=batch_id)
+    return report
 
 
 def run_refresh(spark: SparkSession, bronze: BronzeTable, silver: SilverTable, log_root: BatchTable | None,
