@@ -120,3 +120,43 @@ def test_ingest_lag_percentiles_within_rank_error(spark, medium_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
             assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n)
+
+
+def test_full_refresh_matches_brute_force(spark, small_dir):
+    got = {(r["symbol"], r["window_start"]): r for r in rollups.refresh_minute_rollups(spark, small_dir).collect()}
+    stored = pd.read_parquet(f"{small_dir}/stored_events.parquet")
+    want = brute.minute_rollups(
+        (r.symbol, r.price, r.quantity, r.event_timestamp.tz_localize(None).to_pydatetime()) for r in stored.itertuples()
+    )
+    assert set(got) == set(want)
+    for key, (n, avg, qty, first, last) in want.items():
+        r = got[key]
+        assert (r["event_count"], r["avg_price"], r["total_quantity"]) == (n, avg, qty)
+        assert (r["first_event_timestamp"], r["last_event_timestamp"]) == (first, last)
+    assert len({r["updated_at"] for r in got.values()}) == 1
+
+
+def test_processing_log_records(spark, small_dir):
+    logs = ingest.processing_log_records(spark, small_dir).toPandas()
+    outcomes = ingest.classify_push_outcomes(spark, small_dir).toPandas().set_index("request_id")
+    raw = pd.read_parquet(f"{small_dir}/push_requests.parquet")
+    assert len(logs) == len(raw) and logs.request_id.is_unique
+    merged = logs.set_index("request_id").join(outcomes, rsuffix="_o")
+    env = merged.stage == "envelope"
+    assert (merged.operation[env] == "unwrap_envelope").all() and (merged.operation[~env] == "process_message").all()
+    assert (merged.status == merged.status_o).all()
+    assert merged.error_type.isna().eq(merged.status == "ok").all()
+    assert (merged.service == "trade-push-worker").all() and (merged.source_topic == "trades-raw-push").all()
+    filled = merged.stage.isna() | (merged.stage == "storage")
+    assert merged.event_id.notna().eq(filled).all()
+    # No record carries the delivery body or its base64 data.
+    bodies = raw.set_index("request_id").body
+    text_cols = ["service", "component", "operation", "status", "event_id", "symbol", "source_topic",
+                 "error_type", "error_message"]
+    for request_id, row in merged.iterrows():
+        body = bodies[request_id]
+        for col in text_cols:
+            value = row[col]
+            if isinstance(value, str) and len(value) > 20:
+                assert value not in body and body not in value
+        assert '"data"' not in " ".join(str(row[c]) for c in text_cols)

@@ -135,8 +135,15 @@ def push_metric_samples(spark: SparkSession, tables_dir: str, now: dt.datetime =
 
 
 def processing_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One log record per push delivery, as written by the push ingest."""
+    """One log record per push delivery, written to the log table (overwritten per
+    batch id) and read back."""
+    from tradelake.operators.logs import processing_log_records as log_records
+    from tradelake.plans.common import clock_column
+
     t = tables(spark, tables_dir)
-    pipeline, _ = _ingest(spark, tables_dir, push_outcomes(t("push_requests")), "push-logs")
+    pipeline = Pipeline.at(new_run_folder(spark, "push-logs"))
+    started = run_clock(spark)
+    records = log_records(push_outcomes(t("push_requests")), clock_column(started), F.lit(0.0))
+    pipeline.logs.write_batch(records.select(F.lit(PUSH_SOURCE).alias("source"), "source_ref", *LOG_COLUMNS), 0)
     logs = pipeline.logs.read(spark).filter(F.col("source") == PUSH_SOURCE)
     return logs.select(F.col("source_ref").cast("bigint").alias("request_id"), *LOG_COLUMNS)
