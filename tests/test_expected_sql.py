@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sql_compare import assert_same
-from tradelake.plans import analytics, audit, monitoring, reads, rollups
+from tradelake.plans import analytics, audit, embeddings, monitoring, reads, rollups
 from tradelake.plans.expected_sql import load_expected_sql
 
 QUERIES = {
@@ -34,6 +34,10 @@ QUERIES = {
     "reconcile_load_runs": audit.reconcile_load_runs,
     "run_processing_rate": audit.run_processing_rate,
     "run_processing_time_stats": audit.run_processing_time_stats,
+    "number_nonblank_lines": audit.number_nonblank_lines,
+    "check_embeddings": embeddings.check_embeddings,
+    "duplicate_run_ids": audit.duplicate_run_ids,
+    "sequence_breaks": audit.sequence_breaks,
 }
 EXPECTED = load_expected_sql()
 
@@ -45,7 +49,8 @@ def test_query_matches_sql(spark, medium_dir, name):
 
 @pytest.mark.parametrize("name", ["counter_deltas_per_minute", "inactivity_alerts", "consumer_restarts_from_metrics",
                                   "slow_processing_alerts", "latest_metric_values", "recent_events_page",
-                                  "reconcile_load_runs", "run_processing_time_stats"])
+                                  "reconcile_load_runs", "run_processing_time_stats", "number_nonblank_lines",
+                                  "check_embeddings", "duplicate_run_ids", "sequence_breaks"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 
