@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sql_compare import assert_same
-from tradelake.plans import analytics, audit, embeddings, monitoring, reads, rollups
+from tradelake.plans import analytics, audit, embeddings, ingest, monitoring, reads, rollups
 from tradelake.plans.expected_sql import load_expected_sql
 
 QUERIES = {
@@ -38,6 +38,9 @@ QUERIES = {
     "check_embeddings": embeddings.check_embeddings,
     "duplicate_run_ids": audit.duplicate_run_ids,
     "sequence_breaks": audit.sequence_breaks,
+    "validate_trade_messages": ingest.validate_trade_messages,
+    "new_event_candidates": ingest.new_event_candidates,
+    "recent_rollups_from_messages": rollups.recent_rollups_from_messages,
 }
 EXPECTED = load_expected_sql()
 
@@ -50,7 +53,8 @@ def test_query_matches_sql(spark, medium_dir, name):
 @pytest.mark.parametrize("name", ["counter_deltas_per_minute", "inactivity_alerts", "consumer_restarts_from_metrics",
                                   "slow_processing_alerts", "latest_metric_values", "recent_events_page",
                                   "reconcile_load_runs", "run_processing_time_stats", "number_nonblank_lines",
-                                  "check_embeddings", "duplicate_run_ids", "sequence_breaks"])
+                                  "check_embeddings", "duplicate_run_ids", "sequence_breaks",
+                                  "validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 
@@ -77,3 +81,11 @@ def test_refresh_writes_one_log_record(spark, small_dir):
     logs = BatchTable(p.logs.root + "_refresh", p.logs.schema).read(spark).collect()
     assert len(logs) == 1 and logs[0]["status"] == "ok" and logs[0]["service"] == "rollup-refresh-job"
     assert logs[0]["error_message"] is None and logs[0]["event_id"] is None
+
+
+@pytest.mark.parametrize("name", ["validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages"])
+def test_contract_sql_at_largest_scale(spark, name):
+    from conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    assert_same(QUERIES[name](spark, folder), folder, EXPECTED[name])
