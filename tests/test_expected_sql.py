@@ -41,6 +41,8 @@ QUERIES = {
     "validate_trade_messages": ingest.validate_trade_messages,
     "new_event_candidates": ingest.new_event_candidates,
     "recent_rollups_from_messages": rollups.recent_rollups_from_messages,
+    "redelivery_counts": analytics.redelivery_counts,
+    "conflicting_redeliveries": analytics.conflicting_redeliveries,
 }
 EXPECTED = load_expected_sql()
 
@@ -54,7 +56,8 @@ def test_query_matches_sql(spark, medium_dir, name):
                                   "slow_processing_alerts", "latest_metric_values", "recent_events_page",
                                   "reconcile_load_runs", "run_processing_time_stats", "number_nonblank_lines",
                                   "check_embeddings", "duplicate_run_ids", "sequence_breaks",
-                                  "validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages"])
+                                  "validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages",
+                                  "redelivery_counts", "conflicting_redeliveries"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 
@@ -83,7 +86,8 @@ def test_refresh_writes_one_log_record(spark, small_dir):
     assert logs[0]["error_message"] is None and logs[0]["event_id"] is None
 
 
-@pytest.mark.parametrize("name", ["validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages"])
+@pytest.mark.parametrize("name", ["validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages",
+                                  "redelivery_counts", "conflicting_redeliveries"])
 def test_contract_sql_at_largest_scale(spark, name):
     from conftest import data_dir
 
