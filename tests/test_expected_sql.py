@@ -43,6 +43,8 @@ QUERIES = {
     "recent_rollups_from_messages": rollups.recent_rollups_from_messages,
     "redelivery_counts": analytics.redelivery_counts,
     "conflicting_redeliveries": analytics.conflicting_redeliveries,
+    "decode_push_envelopes": ingest.decode_push_envelopes,
+    "classify_push_outcomes": ingest.classify_push_outcomes,
 }
 EXPECTED = load_expected_sql()
 
@@ -57,7 +59,8 @@ def test_query_matches_sql(spark, medium_dir, name):
                                   "reconcile_load_runs", "run_processing_time_stats", "number_nonblank_lines",
                                   "check_embeddings", "duplicate_run_ids", "sequence_breaks",
                                   "validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages",
-                                  "redelivery_counts", "conflicting_redeliveries"])
+                                  "redelivery_counts", "conflicting_redeliveries", "decode_push_envelopes",
+                                  "classify_push_outcomes"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 
