@@ -75,8 +75,10 @@ def refresh_silver(spark: SparkSession, bronze: BronzeTable, silver: SilverTable
                    dates: list[dt.date] | None = None) -> int:
     """Recompute silver from bronze; all dates when ``dates`` is None.
 
-    With ``dates``, only those window dates are recomputed and rewritten.  A
-    listed date that no longer has events keeps no rows.
+    With ``dates``, only those window dates are recomputed and rewritten.
+    Dynamic overwrite replaces the dates that have fresh rows; a listed date
+    without events is left as it is (bronze only grows, so a date with silver
+    rows always still has events).
     """
     if dates is None:
         return silver.overwrite(minute_aggregates(bronze.read(spark), updated_at))

@@ -111,12 +111,13 @@ def quarantine_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _metric_samples(spark: SparkSession, outcomes: DataFrame, now: dt.datetime, job: str, source: str) -> DataFrame:
+    from tradelake.plans.common import checkpointed, clock_column
     from tradelake.plans.jobs import metric_rows, number_by_source
 
     pipeline = Pipeline.at(new_run_folder(spark, job))
-    numbered = number_by_source(without_copies(outcomes))
-    from tradelake.plans.common import clock_column
-
+    columns = ("source", "source_ref", "arrival", "received_at", "status", "offset", "event_timestamp")
+    distinct = checkpointed(without_copies(outcomes).select(*columns))
+    numbered = number_by_source(distinct, rows_bound=distinct.count())
     pipeline.metrics.write_batch(metric_rows(numbered, clock_column(now)), 0)
     return pipeline.metrics.read(spark).filter(F.col("source") == source).select(*SAMPLE_COLUMNS)
 

@@ -65,7 +65,6 @@ class IngestReport:
     batch_id: int
     new_rows: int = 0
     touched_dates: list[dt.date] = field(default_factory=list)
-    processed: int = 0
     messages: int = 0
     silver_rows: int | None = None
 
