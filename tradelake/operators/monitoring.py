@@ -72,12 +72,20 @@ def error_rule(counter_col: str = "counter"):
     return rule
 
 
-def error_alerts(logs: DataFrame, seconds: int = 300, threshold: int = 0) -> DataFrame:
-    """One row per rule and period whose error count exceeds ``threshold``."""
+def error_alerts(logs: DataFrame, seconds: int = 300, threshold: int = 0, slide_seconds: int | None = None) -> DataFrame:
+    """One row per rule and period whose error count exceeds ``threshold``.
+
+    Periods are tumbling and epoch-aligned; with ``slide_seconds`` they
+    overlap, starting every ``slide_seconds`` (each record then counts in
+    ``seconds / slide_seconds`` periods).
+    """
     records = counted(distinct_records(logs))
-    counts = records.select(error_rule().alias("rule"), "timestamp_utc").filter(F.col("rule").isNotNull()).groupBy(
-        "rule", floor_to_period(F.col("timestamp_utc"), seconds).alias("period_start")
-    ).agg(F.count(F.lit(1)).alias("error_count"))
+    errors = records.select(error_rule().alias("rule"), "timestamp_utc").filter(F.col("rule").isNotNull())
+    if slide_seconds:
+        period = F.window("timestamp_utc", f"{seconds} seconds", f"{slide_seconds} seconds").start
+    else:
+        period = floor_to_period(F.col("timestamp_utc"), seconds)
+    counts = errors.groupBy("rule", period.alias("period_start")).agg(F.count(F.lit(1)).alias("error_count"))
     return counts.filter(F.col("error_count") > threshold)
 
 
