@@ -160,3 +160,26 @@ def test_processing_log_records(spark, small_dir):
             if isinstance(value, str) and len(value) > 20:
                 assert value not in body and body not in value
         assert '"data"' not in " ".join(str(row[c]) for c in text_cols)
+
+
+def test_replaying_a_batch_changes_no_table(spark, small_dir):
+    from tradelake.operators.outcomes import push_outcomes, trade_outcomes
+    from tradelake.plans.jobs import Pipeline, ingest_batch
+    from tradelake.session import new_run_folder
+    from tradelake.sources.tables import read_table, table_path
+
+    p = Pipeline.at(new_run_folder(spark, "replay-test"), bronze_base=table_path(small_dir, "stored_events"))
+    outcomes = trade_outcomes(read_table(spark, small_dir, "trade_messages")).unionByName(
+        push_outcomes(read_table(spark, small_dir, "push_requests")))
+    clock = dt.datetime(2026, 3, 20)
+
+    def snapshot():
+        tables = {"bronze": p.bronze.read(spark), "dead": p.dead_letters.read(spark),
+                  "metrics": p.metrics.read(spark), "logs": p.logs.read(spark).drop("processing_time_ms")}
+        return {k: sorted(map(tuple, v.collect()), key=repr) for k, v in tables.items()}
+
+    first = ingest_batch(spark, outcomes, p, batch_id=7, clock=clock)
+    before = snapshot()
+    again = ingest_batch(spark, outcomes, p, batch_id=7, clock=clock)
+    assert again.new_rows == 0 and first.new_rows > 0
+    assert snapshot() == before
