@@ -183,3 +183,12 @@ def test_replaying_a_batch_changes_no_table(spark, small_dir):
     again = ingest_batch(spark, outcomes, p, batch_id=7, clock=clock)
     assert again.new_rows == 0 and first.new_rows > 0
     assert snapshot() == before
+
+
+def test_number_rows_with_many_cut_points(spark):
+    # Made-up rows; enough sub-ranges to switch to the bucketizer path.
+    rows = [(i % 7, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g long, lead long")
+    got = number_rows(df, [F.col("lead")], F.col("lead"), name="pos", subranges=600).toPandas()
+    assert sorted(got["pos"]) == list(range(1, 5001))
+    assert (got.sort_values("lead")["pos"].to_numpy() == range(1, 5001)).all()

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SUBRANGES = 64
 QUANTILE_ACCURACY = 10_000
+# Up to this many cut points become an inline CASE tree; more use a Bucketizer
+# (a binary search in the JVM), which keeps generated code small.
+INLINE_CUTS = 256
 
 
 def _subrange(lead: Column, bounds: list) -> Column:
@@ -39,6 +42,18 @@ def _subrange(lead: Column, bounds: list) -> Column:
     return build(0, len(bounds))
 
 
+def with_subrange(df: DataFrame, lead: str, bounds: list, name: str) -> DataFrame:
+    """Add ``name``: the number of ``bounds`` at or below the ``lead`` column."""
+    if len(bounds) <= INLINE_CUTS:
+        return df.withColumn(name, _subrange(F.col(lead), bounds))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    as_double = df.withColumn("_lead_double", F.col(lead).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_lead_double", outputCol="_bucket").transform(as_double)
+    return bucketed.withColumn(name, F.col("_bucket").cast("int")).drop("_lead_double", "_bucket")
+
+
 def subrange_bounds(df: DataFrame, lead: Column, subranges: int) -> list:
     """Approximate quantile cut points of ``lead`` (at most ``subranges - 1`` values)."""
     if subranges <= 1:
@@ -73,7 +88,7 @@ def number_rows(
     for flag, cond in flags.items():
         base = base.withColumn(f"_f_{flag}", F.when(cond, F.lit(1)).otherwise(F.lit(0)))
     bounds = subrange_bounds(base, F.col("_lead"), n)
-    base = base.withColumn("_sub", _subrange(F.col("_lead"), bounds))
+    base = with_subrange(base, "_lead", bounds, "_sub")
     keys = [*group, "_sub"]
 
     w = Window.partitionBy(*keys).orderBy(*order)
