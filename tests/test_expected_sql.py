@@ -46,6 +46,7 @@ QUERIES = {
     "decode_push_envelopes": ingest.decode_push_envelopes,
     "classify_push_outcomes": ingest.classify_push_outcomes,
     "rejection_summary": analytics.rejection_summary,
+    "symbol_activity_gaps": analytics.symbol_activity_gaps,
 }
 EXPECTED = load_expected_sql()
 
@@ -61,7 +62,7 @@ def test_query_matches_sql(spark, medium_dir, name):
                                   "check_embeddings", "duplicate_run_ids", "sequence_breaks",
                                   "validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages",
                                   "redelivery_counts", "conflicting_redeliveries", "decode_push_envelopes",
-                                  "classify_push_outcomes", "rejection_summary"])
+                                  "classify_push_outcomes", "rejection_summary", "symbol_activity_gaps"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 

@@ -226,3 +226,21 @@ def rejection_summary(distinct_outcomes: DataFrame) -> DataFrame:
     return rejected.join(totals, ["day", "source"]).select(
         "day", "source", "stage", "rejected", (F.col("rejected") / F.col("_all")).alias("share")
     )
+
+
+def symbol_activity_gaps(bronze: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
+    """Per symbol, stretches longer than ``min_gap_seconds`` with no trade.
+
+    The distinct trade times of each symbol are numbered in order (split into
+    balanced sub-ranges, so one busy symbol does not land on one task) and
+    each time is joined to the one before it.
+    """
+    times = bronze.select("symbol", "event_timestamp").distinct()
+    numbered = number_rows(times, [F.col("event_timestamp")], F.unix_micros(F.col("event_timestamp")),
+                           group=("symbol",), name="_pos")
+    paired = previous_row(numbered, "_pos", group=("symbol",), cols=("event_timestamp",))
+    gap = seconds_between(F.col("prev_event_timestamp"), F.col("event_timestamp"))
+    return paired.filter(gap > F.lit(float(min_gap_seconds))).select(
+        "symbol", F.col("prev_event_timestamp").alias("silent_from"), F.col("event_timestamp").alias("silent_until"),
+        gap.alias("gap_seconds"),
+    )

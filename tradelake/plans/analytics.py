@@ -94,3 +94,8 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = trade_outcomes(t("trade_messages")).unionByName(push_outcomes(t("push_requests")))
     narrow = without_copies(both).select("source", "received_at", "status", "stage")
     return A.rejection_summary(checkpointed(narrow))
+
+
+def symbol_activity_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: int = 3600) -> DataFrame:
+    """Per symbol, silences of more than an hour between consecutive stored trades."""
+    return A.symbol_activity_gaps(tables(spark, tables_dir)("stored_events"), min_gap_seconds)
