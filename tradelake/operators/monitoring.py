@@ -64,12 +64,14 @@ def fill_counter_periods(counts: DataFrame, seconds: int = 60, offset_seconds: i
     return out.select("counter", "period_start", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
+def _lookup(pairs, key):
+    """Value of ``key`` in a literal map built from ``(key, value)`` pairs; null when absent."""
+    return F.create_map(*[F.lit(x) for pair in pairs for x in pair])[key]
+
+
 def error_rule(counter_col: str = "counter"):
     """Alert rule of an error counter, null for other counters."""
-    rule = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name, counter in ALERT_RULES:
-        rule = rule.when(F.col(counter_col) == counter, F.lit(name))
-    return rule
+    return _lookup([(counter, name) for name, counter in ALERT_RULES], F.col(counter_col))
 
 
 def error_alerts(logs: DataFrame, seconds: int = 300, threshold: int = 0, slide_seconds: int | None = None) -> DataFrame:
@@ -119,16 +121,12 @@ def processing_time_percentiles(logs: DataFrame, seconds: int = 3600, accuracy:
 def slow_processing_alerts(logs: DataFrame, seconds: int = 300) -> DataFrame:
     """Periods whose exact nearest-rank 95th percentile exceeds the rule's threshold."""
     records = distinct_records(logs)
-    rule = F.when(F.lit(False), F.lit(None))
-    threshold = F.when(F.lit(False), F.lit(None))
-    for name, service, limit in SLOW_RULES:
-        rule = rule.when(F.col("service") == service, F.lit(name))
-        threshold = threshold.when(F.col("service") == service, F.lit(limit))
+    rule = _lookup([(service, name) for name, service, _ in SLOW_RULES], F.col("service"))
     tagged = records.select(
-        rule.alias("rule"), threshold.alias("threshold"),
-        floor_to_period(F.col("timestamp_utc"), seconds).alias("period_start"), "processing_time_ms",
+        rule.alias("rule"), floor_to_period(F.col("timestamp_utc"), seconds).alias("period_start"),
+        "processing_time_ms",
     ).filter(F.col("rule").isNotNull())
-    p95 = nearest_rank(tagged.drop("threshold"), "processing_time_ms", ("rule", "period_start"), 0.95, "p95_ms")
+    p95 = nearest_rank(tagged, "processing_time_ms", ("rule", "period_start"), 0.95, "p95_ms")
     limits = F.array(*[F.struct(F.lit(n).alias("rule"), F.lit(lim).alias("limit")) for n, _, lim in SLOW_RULES])
     rules = tagged.sparkSession.range(1).select(F.inline(limits))
     out = p95.join(F.broadcast(rules), "rule").filter(F.col("p95_ms") > F.col("limit"))
