@@ -54,9 +54,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (JSON parsing, vector arithmetic).
+PARSED_TABLES = frozenset({"trade_messages", "push_requests", "batch_lines", "event_embeddings"})
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    """Read table ``name`` from a folder of ``<name>.parquet`` tables.
+
+    Tables with heavy per-row work are spread over the cores (see :func:`spread`);
+    the others go straight into partial aggregation, where a few input tasks
+    cost nothing.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
