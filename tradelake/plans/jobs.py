@@ -71,13 +71,20 @@ class IngestReport:
 
 def touched_dates(outcomes: DataFrame) -> list[dt.date]:
     """UTC event dates of accepted messages; at most one value per calendar day."""
-    rows = (
-        outcomes.filter(F.col("status") == "ok")
-        .select(utc_date(F.col("event_timestamp")).alias("d"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r["d"] for r in rows)
+    return batch_summary(outcomes)[1]
+
+
+def batch_summary(outcomes: DataFrame) -> tuple[int, list[dt.date]]:
+    """Row count and touched UTC event dates of a batch, in one aggregate.
+
+    The date set holds at most one value per calendar day.
+    """
+    ok = F.col("status") == "ok"
+    row = outcomes.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(ok, utc_date(F.col("event_timestamp")))).alias("dates"),
+    ).first()
+    return int(row["n"]), sorted(row["dates"] or [])
 
 
 def dead_letter_rows(outcomes: DataFrame) -> DataFrame:
@@ -119,8 +126,8 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
     # below reads it, and a lost executor never re-runs the parsing.
     batch = checkpointed(without_copies(outcomes))
     report = IngestReport(batch_id=batch_id)
-    report.touched_dates = touched_dates(batch)
-    report.messages = batch.count()  # materialised: a cheap, proven bound on the batch's ids
+    # The count is a proven bound on the batch's ids for the stored-id check.
+    report.messages, report.touched_dates = batch_summary(batch)
     rows = new_bronze_rows(batch, pipeline.bronze.ids(spark), now, batch_rows=report.messages)
     report.new_rows = _write_counted(rows, pipeline.bronze.append)
     if write_side_tables:
