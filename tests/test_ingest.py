@@ -192,3 +192,22 @@ def test_number_rows_with_many_cut_points(spark):
     got = number_rows(df, [F.col("lead")], F.col("lead"), name="pos", subranges=600).toPandas()
     assert sorted(got["pos"]) == list(range(1, 5001))
     assert (got.sort_values("lead")["pos"].to_numpy() == range(1, 5001)).all()
+
+
+def test_dead_letter_reasons_daily(spark, medium_dir, verdicts):
+    import json as _json
+
+    from tradelake.plans import analytics
+
+    got = analytics.dead_letter_reasons_daily(spark, medium_dir).toPandas()
+    trade = got[got.source == "trade_messages"]
+    # Each contract rejection counts once per broken rule; others once under their stage.
+    contract = trade[trade.stage == "contract"].rejected.sum()
+    n_contract = (verdicts.stage == "contract").sum()
+    assert contract >= n_contract
+    for stage in ("decode", "storage"):
+        assert trade[trade.stage == stage].rejected.sum() == (verdicts.stage == stage).sum()
+        assert set(trade[trade.stage == stage].rule) <= {stage}
+    versions = sum(1 for v in verdicts[verdicts.stage == "contract"]["value"]
+                   if _json.loads(bytes(v)).get("schema_version", "1.0") != "1.0")
+    assert trade[trade.rule == "schema_version"].rejected.sum() == versions

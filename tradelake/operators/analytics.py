@@ -244,3 +244,15 @@ def symbol_activity_gaps(bronze: DataFrame, min_gap_seconds: int = 3600) -> Data
         "symbol", F.col("prev_event_timestamp").alias("silent_from"), F.col("event_timestamp").alias("silent_until"),
         gap.alias("gap_seconds"),
     )
+
+
+def dead_letter_reasons_daily(distinct_outcomes: DataFrame) -> DataFrame:
+    """Rejected messages per UTC day of receipt, transport, stage and failing rule.
+
+    A contract rejection counts once under each rule it broke; other
+    rejections count under their envelope error or stage.
+    """
+    rejected = distinct_outcomes.filter(F.col("status") != "ok").select(
+        utc_date(F.col("received_at")).alias("day"), "source", "stage", F.explode("failed_rules").alias("rule")
+    )
+    return rejected.groupBy("day", "source", "stage", "rule").agg(F.count(F.lit(1)).alias("rejected"))

@@ -31,7 +31,7 @@ PUSH_SOURCE = "push_requests"
 OUTCOME_COLUMNS = (
     "source", "source_ref", "source_rank", "topic", "partition", "offset", "request_id",
     "received_at", "arrival", "payload", "status", "stage", "event_id", "symbol", "price",
-    "quantity", "event_timestamp", "payload_text", "reason", "source_topic",
+    "quantity", "event_timestamp", "payload_text", "reason", "failed_rules", "source_topic",
 )
 
 
@@ -59,7 +59,7 @@ def trade_outcomes(messages: DataFrame) -> DataFrame:
         F.when(F.col("status") != "ok", F.col("value")).alias("payload"),
         "status", "stage", "event_id", "symbol", "price", "quantity", "event_timestamp",
         F.when(F.col("status") == "ok", F.col("payload_text")).alias("payload_text"),
-        "reason",
+        "reason", "failed_rules",
         F.col("topic").alias("source_topic"),
     )
 
@@ -96,6 +96,7 @@ def push_outcomes(requests: DataFrame) -> DataFrame:
         F.when(~enveloped & (F.col("status") == "ok"), F.col("payload_text")).alias("payload_text"),
         F.when(enveloped, F.concat(F.lit("envelope rejected: "), F.col("envelope_error")))
         .otherwise(F.col("reason")).alias("reason"),
+        F.when(enveloped, F.array(F.col("envelope_error"))).otherwise(F.col("failed_rules")).alias("failed_rules"),
         F.lit(PUSH_SOURCE_TOPIC).alias("source_topic"),
     )
 

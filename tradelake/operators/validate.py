@@ -30,6 +30,7 @@ VERDICT_COLUMNS = (
     "event_timestamp",
     "payload_text",
     "reason",
+    "failed_rules",
 )
 
 
@@ -44,7 +45,8 @@ def validate_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     Added: ``status``, ``stage``, ``event_id``, ``symbol``, ``price``,
     ``quantity``, ``event_timestamp`` (typed; see module doc for which are
-    null per stage), ``payload_text`` (the decoded JSON text) and ``reason``.
+    null per stage), ``payload_text`` (the decoded JSON text), ``reason`` and
+    ``failed_rules`` (the failed contract rules, or the failing stage).
 
     The work is staged so each step runs once per message: decode and parse,
     extract every field's type and text, apply the rules.  The verdict is
@@ -94,6 +96,8 @@ def validate_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, F.col("_event_timestamp")).alias("event_timestamp"),
         F.col("payload_text").alias("payload_text"),
         reason.alias("reason"),
+        # Contract rules that failed; for other failures the failing stage.
+        F.when(stage == "contract", F.col("_violations")).when(~ok, F.array(stage)).alias("failed_rules"),
     )
     return fence(staged.select(*keep, verdict.alias("_verdict")), keep=keep).select(*keep, "_verdict.*")
 

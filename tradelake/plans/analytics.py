@@ -99,3 +99,10 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def symbol_activity_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: int = 3600) -> DataFrame:
     """Per symbol, silences of more than an hour between consecutive stored trades."""
     return A.symbol_activity_gaps(tables(spark, tables_dir)("stored_events"), min_gap_seconds)
+
+
+def dead_letter_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rejections of both transports per stage and failing rule."""
+    t = tables(spark, tables_dir)
+    both = trade_outcomes(t("trade_messages")).unionByName(push_outcomes(t("push_requests")))
+    return A.dead_letter_reasons_daily(without_copies(both).select("source", "received_at", "status", "stage", "failed_rules"))
