@@ -10,6 +10,9 @@ transports) and writes, in this order:
 4. metric samples and processing log records, overwritten per batch id;
 5. optionally the silver rollups of the touched dates.
 
+The batch is validated once and materialised in the shared checkpoint folder
+before these writes, so each write reads it instead of parsing again.
+
 Bronze appends are idempotent through the anti join, and every other table is
 overwritten per batch id, so replaying a batch leaves every table unchanged.
 """
