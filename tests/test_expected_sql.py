@@ -48,6 +48,7 @@ QUERIES = {
     "rejection_summary": analytics.rejection_summary,
     "symbol_activity_gaps": analytics.symbol_activity_gaps,
     "audit_line_findings": audit.audit_line_findings,
+    "audit_load_runs": audit.audit_load_runs,
 }
 EXPECTED = load_expected_sql()
 
@@ -64,7 +65,7 @@ def test_query_matches_sql(spark, medium_dir, name):
                                   "validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages",
                                   "redelivery_counts", "conflicting_redeliveries", "decode_push_envelopes",
                                   "classify_push_outcomes", "rejection_summary", "symbol_activity_gaps",
-                                  "audit_line_findings"])
+                                  "audit_line_findings", "audit_load_runs"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 
@@ -94,7 +95,8 @@ def test_refresh_writes_one_log_record(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages",
-                                  "redelivery_counts", "conflicting_redeliveries", "audit_line_findings"])
+                                  "redelivery_counts", "conflicting_redeliveries", "audit_line_findings",
+                                  "audit_load_runs"])
 def test_contract_sql_at_largest_scale(spark, name):
     from conftest import data_dir
 
