@@ -49,6 +49,7 @@ QUERIES = {
     "symbol_activity_gaps": analytics.symbol_activity_gaps,
     "audit_line_findings": audit.audit_line_findings,
     "audit_load_runs": audit.audit_load_runs,
+    "dead_letter_reasons_daily": analytics.dead_letter_reasons_daily,
 }
 EXPECTED = load_expected_sql()
 
@@ -65,7 +66,7 @@ def test_query_matches_sql(spark, medium_dir, name):
                                   "validate_trade_messages", "new_event_candidates", "recent_rollups_from_messages",
                                   "redelivery_counts", "conflicting_redeliveries", "decode_push_envelopes",
                                   "classify_push_outcomes", "rejection_summary", "symbol_activity_gaps",
-                                  "audit_line_findings", "audit_load_runs"])
+                                  "audit_line_findings", "audit_load_runs", "dead_letter_reasons_daily"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
 
