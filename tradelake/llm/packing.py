@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradelake.llm.tokens import text_encoder, vocabulary_path
+from tradelake.plans.common import checkpointed
 
 SEQUENCE_LENGTH = 2048
 #: Mean pieces in a shard. A shard wastes less than a sequence more than one packing of all would.
@@ -46,9 +47,9 @@ def pack_documents(
     offset (its place in the sequence, without gaps). A null or empty text is its end id alone;
     repeated rows are packed each; other columns are ignored; no rows give no rows.
     """
-    pieces = cut_pieces(docs, vocabulary_path(vocabulary), length, end_id).checkpoint()
+    pieces = checkpointed(cut_pieces(docs, vocabulary_path(vocabulary), length, end_id))
     pieces = pieces.withColumn("uid", F.monotonically_increasing_id())
-    first = pack_shards(pieces.where(F.col("length") < length), length).checkpoint()
+    first = checkpointed(pack_shards(pieces.where(F.col("length") < length), length))
     loose = F.col("place") >= (1 - LOOSE) * F.col("sequences") - 1
     second = pack_shards(first.where(loose).select(pieces.columns), length)
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
