@@ -112,7 +112,7 @@ def loose_links(nodes: DataFrame, similarity: float) -> DataFrame:
     least = similarity - DOUBT * (similarity * (1 - similarity) / SKETCH) ** 0.5
     lowest = F.expr(f"slice(array_sort(array_union(hex_a, hex_b)), 1, {SKETCH})")
     # Hashes are unsigned: flipping the top bit makes signed order the same.
-    flipped = lambda x: F.transform(F.col(f"of_{x}.sketch"), lambda v: v.bitwiseXOR(F.lit(-(2**63))))
+    flipped = lambda x: F.transform(F.col(f"of_{x}.sketch"), lambda v: v.bitwiseXOR(F.lit(-(2**63))))
     close = F.least("of_a.n_shingles", "of_b.n_shingles") >= similarity * F.greatest("of_a.n_shingles", "of_b.n_shingles")
     return (
         pairs.join(a, "a").join(b, "b").where(close)
