@@ -19,9 +19,10 @@ from tradelake.plans.common import checkpointed
 
 #: Vectors that the centroids are fitted to at most, chosen by a hash of their ids.
 SAMPLE = 20_000
-CENTROIDS = 16
-#: Vectors that a query visits at least, if there are as many.
-VISITED = 6000
+CENTROIDS = 32
+#: Share of all vectors that a query visits. Half finds 0.9 of the nearest even among vectors
+#: without any structure; clustered vectors need far less.
+VISITED = 0.5
 #: Mean vectors, and mean queries, that meet in a task at a time.
 BLOCK = 4000
 
@@ -67,7 +68,7 @@ def visited_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted
     return cells
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, visited: int = VISITED) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, visited: float = VISITED) -> DataFrame:
     """For each of ``queries`` the ``count`` vectors of the largest inner product among those visited.
 
     Both tables have vec_id and embedding. Returns query_id, rank (from 1), vec_id, score; ties go
@@ -101,7 +102,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, vis
     first = (np.cumsum(sizes) - sizes) // BLOCK
     parts = np.maximum(1, -(-sizes // BLOCK))
     first += np.cumsum(parts - 1) - (parts - 1)
-    grid = sizes.reshape(len(left), len(right))
+    grid, wanted = sizes.reshape(len(left), len(right)), max(count + 1, visited * sizes.sum())
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +112,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, vis
             near, far = distances(held[:, :half], left), distances(held[:, half:], right)
             for at in range(len(held)):
                 blocks: dict[int, list[int]] = {}
-                for cell in visited_cells(near[at], far[at], grid, visited):
+                for cell in visited_cells(near[at], far[at], grid, wanted):
                     for part in range(parts[cell]):
                         blocks.setdefault(int(first[cell]) + part, []).append(cell)
                 found += [(at, block, cells) for block, cells in blocks.items()]
@@ -142,9 +143,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, vis
         return pa.table({name: pa.array(column, pa.float64() if name == "score" else pa.int64()) for name, column in out.items()})
 
     groups = max(1, asked.count() // BLOCK)
-    by_cell = F.create_map(*[F.lit(int(x)) for cell in np.flatnonzero(sizes) for x in (cell, first[cell])])
-    spread = F.create_map(*[F.lit(int(x)) for cell in np.flatnonzero(sizes) for x in (cell, parts[cell])])
-    dealt = indexed.withColumn("block", (by_cell[F.col("cell")] + F.pmod(F.xxhash64("vec_id"), spread[F.col("cell")])).cast("long"))
+    start, spread = F.lit(first.tolist())[F.col("cell")], F.lit(parts.tolist())[F.col("cell")]
+    dealt = indexed.withColumn("block", (start + F.pmod(F.xxhash64("vec_id"), spread)).cast("long"))
     dealt = dealt.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     visits = asked.mapInArrow(visit, "query_id long, query array<double>, block long, cells array<int>").withColumn(
         "share", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")
