@@ -10,6 +10,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 #: Sources that may be broadcast (some MB); more are joined by a shuffle.
 BROADCAST_SOURCES = 20_000
@@ -45,7 +46,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
     return placed.repartition("place").sortWithinPartitions("place").select("doc.*")
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def poisson_steps(rate: pd.Series) -> pd.Series:
     """Chance of at most 0, 1, 2, ... events at each mean rate, until it is 1 in double precision."""
 

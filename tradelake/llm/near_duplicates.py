@@ -99,7 +99,8 @@ def loose_links(nodes: DataFrame, similarity: float) -> DataFrame:
     # Sets of few shingles may differ in the middle of every run of three: they also stand in lists of two.
     pairs = F.expr("if(size(sketch) between 4 and 6, transform(sequence(1, size(sketch) - 1), i -> xxhash64(slice(sketch, i, 2))), array())")
     lists = nodes.where("n_shingles > 1").select("node", F.explode(F.array_distinct(F.concat(runs, pairs))).alias("run"))
-    order = F.struct(F.xxhash64("node", "run"), "node")
+    # One order for all lists: those of a large group of copies then have few different heads.
+    order = F.struct(F.xxhash64("node"), "node")
     heads = lists.groupBy("run").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low <> high")
     pairs = (
         lists.join(heads, "run")
