@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tradelake.llm.words import mixed, span_hashes, word_spans
+from tradelake.plans.common import checkpointed
 
 #: Documents in which a template recurs.
 RECURRING = 3
@@ -69,7 +70,8 @@ def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFra
             rows = pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(at)), "template": pa.array(np.concatenate([np.empty(0, np.int64), *own]))})
             yield rows.filter(pa.array(rows["template"].to_numpy() != 0))
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(templates, "doc_id long, template long")
+    ids = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    found = checkpointed(ids.mapInArrow(templates, "doc_id long, template long"))
     again = found.groupBy("template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first")).where(F.col("docs") >= recurring)
     gone = found.join(again, "template").where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("template").alias("gone"))
 
