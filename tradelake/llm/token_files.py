@@ -33,12 +33,11 @@ def pack_ids(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Code the runs of ``ids`` that end at ``ends``; the words, and where each run's words end."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    width = np.zeros(n, np.uint8)
-    for shift in (32, 16, 8, 4, 2, 1):
-        wide = (ids >> width.astype(np.uint64)) >> np.uint64(shift) > 0
-        width[wide] += shift
-    width += (ids > 0).astype(np.uint8)
-    left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
+    high = ids >> np.uint64(32)
+    width = np.frexp((ids & np.uint64(2**32 - 1)).astype(np.float64))[1].astype(np.uint8)
+    if high.any():
+        width = np.where(high > 0, 32 + np.frexp(high.astype(np.float64))[1], width).astype(np.uint8)
+    left = np.minimum(np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n), 60).astype(np.uint8)
     step, widest = np.zeros(n, np.uint8), width.copy()
     for count in range(1, 61):
         if count > n:
@@ -55,12 +54,13 @@ def pack_ids(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         starts.append(at)
         at += steps[at]
     first = np.array(starts, np.int64)
+    taken = step[first]
     size = 1 + escaped[first]
     place = np.cumsum(size) - size
     words = np.zeros(int(size.sum()), np.uint64)
     for selector, count in enumerate(COUNTS.tolist()):
         if count:
-            mine = (step[first] == count).nonzero()[0]
+            mine = np.flatnonzero(taken == count)
             shifts = np.arange(count, dtype=np.uint64) * np.uint64(60 // count)
             held = ids[first[mine][:, None] + np.arange(count)] << shifts
             words[place[mine]] = np.bitwise_or.reduce(held, axis=1) | np.uint64(selector << 60)
@@ -145,7 +145,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [unpack_ids(np.frombuffer(words.as_buffer(), "<u8")).astype("<u4") for words in batch["words"]]
+            ids, at, coded = [], 0, batch["words"]
+            while at < len(coded):
+                held, size = [], 0
+                while at < len(coded) and size < 2 * _CHUNK:
+                    held.append(coded[at].as_buffer())
+                    size += held[-1].size
+                    at += 1
+                words = np.frombuffer(b"".join(held), "<u8")
+                ends = np.cumsum(id_counts(words))[np.cumsum([own.size // 8 for own in held]) - 1]
+                ids += np.split(unpack_ids(words).astype("<u4"), ends[:-1])
             yield pa.record_batch({
                 **{name: batch[name] for name in ("part", "row", "doc_id")},
                 "n_tokens": pa.array(map(len, ids), pa.int64()),
