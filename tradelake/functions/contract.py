@@ -43,11 +43,12 @@ DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # The mantissa of a decimal text holds a non-zero digit.
 NONZERO_MANTISSA = r"^\s*\+?0*\.?0*[1-9]"
 # ISO-8601 date, optionally with time (seconds and fraction optional) and zone.
+# The sixth fraction digit is the last that is stored.
 ISO_TIMESTAMP = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?([Zz]|[+-]\d{2}:?\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(?:(?<=\.\d{6})\d+)?([Zz]|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?\z"
 )
-DIGITS = r"^\d+$"
+DIGITS = r"^\d+\z"
 # Epoch numbers above this are milliseconds, below it seconds.
 EPOCH_MILLIS_ABOVE = 20_000_000_000
 # Largest epoch value (milliseconds) whose date is still in year 9999.
@@ -122,9 +123,14 @@ def _iso_timestamp(text: Column) -> Column:
         F.lit("T"),
         F.when(hm == "", F.lit("00:00")).otherwise(hm),
         F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        F.lit("Z"),
     )
-    return F.when(text.rlike(ISO_TIMESTAMP), normalized.try_cast("timestamp"))
+    # Offsets reach 23:59, more than a timestamp cast takes.
+    minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.right(zone, F.lit(2)).try_cast("int")
+    ahead = F.when(zone.isin("", "Z"), 0).when(zone.startswith("-"), -minutes).otherwise(minutes)
+    micros = F.unix_micros(normalized.try_cast("timestamp")) - ahead.cast("long") * F.lit(60_000_000)
+    in_years = micros.between(_YEAR_1_MICROS, _YEAR_10000_MICROS - 1)
+    return F.when(text.rlike(ISO_TIMESTAMP) & in_years, F.timestamp_micros(micros))
 
 
 def _epoch_timestamp(n: Column) -> Column:

@@ -18,15 +18,16 @@ def json_document(text: Column) -> Column:
     """Variant of the single JSON document in ``text``, or null.
 
     ``try_parse_json`` stops at the end of the first value and ignores what
-    follows, so the text is wrapped as ``[text,0]``: trailing garbage then makes
-    the array invalid, and a stray closing bracket leaves the array without its
-    second element.  Either way the document is rejected.  Duplicate keys keep
+    follows, so the text is wrapped in an array with a hash of itself as second element:
+    whatever follows the first value makes the array invalid or puts another
+    value there.  Either way the document is rejected.  Duplicate keys keep
     the last value when ``spark.sql.variant.allowDuplicateKeys`` is on (see
     :func:`tradelake.session.apply_required_settings`).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    tail = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), tail.cast("string"), F.lit("]")))
     return F.when(
-        F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0),
+        F.try_variant_get(wrapped, "$[1]", "bigint") == tail,
         F.try_variant_get(wrapped, "$[0]", "variant"),
     )
 

@@ -6,6 +6,8 @@ minute is the same whatever ``spark.sql.session.timeZone`` says.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
+def utc_literal(moment: dt.datetime) -> Column:
+    """A timestamp literal of ``moment``, which is in UTC if it names no zone."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def floor_to_period(ts: Column, seconds: int, offset_seconds: int = 0) -> Column:
     """Start of the epoch-aligned period of ``seconds`` holding ``ts``.
 

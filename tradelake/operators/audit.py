@@ -82,6 +82,7 @@ def _falsy(kind: Column, text: Column) -> Column:
         | ((kind == "STRING") & (text == ""))
         | (numeric & (text.try_cast("double") == 0))
         | ((kind == "BOOLEAN") & (text == "false"))
+        | ((kind.startswith("ARRAY") | kind.startswith("OBJECT")) & text.isin("[]", "{}"))
     )
 
 

@@ -35,7 +35,7 @@ def iso_utc(ts: Column) -> Column:
 def decimal_text(d: Column) -> Column:
     """A non-negative ``decimal(18,8)`` as plain text with exactly 8 places."""
     units = (d * F.lit(100_000_000)).cast("long")
-    return F.format_string("%d.%08d", (units / F.lit(100_000_000)).cast("long"), units % F.lit(100_000_000))
+    return F.format_string("%d.%08d", F.call_function("div", units, F.lit(100_000_000)), units % F.lit(100_000_000))
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tradelake.functions import json as J
 from tradelake.operators.fence import fence
 
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 PUSH_SOURCE_TOPIC = "trades-raw-push"
 

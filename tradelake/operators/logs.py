@@ -8,11 +8,14 @@ once.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.times import utc_literal
+
 LOG_COLUMNS = (
     "timestamp_utc", "service", "component", "operation", "status", "event_id", "symbol",
     "source_topic", "processing_time_ms", "error_type", "error_message",
@@ -53,7 +56,7 @@ def processing_log_records(outcomes: DataFrame, timestamp: Column, processing_ti
 def refresh_log_record(spark, timestamp, status: str, duration_ms: float, rows: int | None, error: str | None) -> DataFrame:
     """The single log record of one rollup refresh run."""
     return spark.createDataFrame(
-        [(timestamp, REFRESH_SERVICE, REFRESH_COMPONENT, REFRESH_OPERATION, status, None, None, None,
+        [(timestamp.replace(tzinfo=dt.timezone.utc), REFRESH_SERVICE, REFRESH_COMPONENT, REFRESH_OPERATION, status, None, None, None,
           float(duration_ms), None if status == "ok" else "refresh", error)],
         "timestamp_utc timestamp, service string, component string, operation string, status string, "
         "event_id string, symbol string, source_topic string, processing_time_ms double, "
@@ -63,7 +66,7 @@ def refresh_log_record(spark, timestamp, status: str, duration_ms: float, rows:
 
 def filter_logs(logs: DataFrame, service: str | None = None, operation: str | None = None,
                 status: str | None = None, id_prefix: str | None = None, start=None, end=None) -> DataFrame:
-    """Records matching every given field; ``start`` inclusive, ``end`` exclusive.
+    """Records matching every given field; ``start`` inclusive, ``end`` exclusive, both in UTC.
 
     The predicates are plain comparisons, so they reach the Parquet scan.
     """
@@ -74,9 +77,9 @@ def filter_logs(logs: DataFrame, service: str | None = None, operation: str | No
     if id_prefix is not None:
         cond = cond & F.col("event_id").startswith(id_prefix)
     if start is not None:
-        cond = cond & (F.col("timestamp_utc") >= F.lit(start))
+        cond = cond & (F.col("timestamp_utc") >= utc_literal(start))
     if end is not None:
-        cond = cond & (F.col("timestamp_utc") < F.lit(end))
+        cond = cond & (F.col("timestamp_utc") < utc_literal(end))
     return logs.filter(cond)
 
 

@@ -24,8 +24,9 @@ ERRORS_TOTAL = "consumer_errors_total"
 SINGLE_RANGE_ROWS = 200_000
 
 SAMPLE_COLUMNS = ("seq", "metric_id", "metric_name", "metric_value", "measured_at")
-# Samples per message; metric ids rise with seq, then in this order.
-SLOTS = 4
+# Ids per position: metric ids rise with seq, then in the order of the samples.  Transports
+# number their messages alike; the one without offsets has the upper half of the ids.
+SLOTS = 8
 
 
 def number_messages(outcomes: DataFrame, order: list[Column], lead: Column, group: tuple[str, ...] = (),
@@ -77,11 +78,12 @@ def consumer_samples(numbered: DataFrame, now: Column, with_offset: Column | boo
     samples = (
         F.when(F.col("status") != "ok", error).when(offsets, ok_with_offset).otherwise(ok_without_offset)
     )
-    out = numbered.select(*[c for c in ("source",) if c in numbered.columns], "seq", F.explode(samples).alias("_s"))
+    out = numbered.select(*[c for c in ("source",) if c in numbered.columns], "seq",
+                          F.when(offsets, 0).otherwise(SLOTS // 2).alias("_upper"), F.explode(samples).alias("_s"))
     return out.select(
         *[c for c in ("source",) if c in numbered.columns],
         "seq",
-        (base + F.col("seq") * F.lit(SLOTS) + F.col("_s.ordinal")).cast("bigint").alias("metric_id"),
+        (base + F.col("seq") * F.lit(SLOTS) + F.col("_upper") + F.col("_s.ordinal")).cast("bigint").alias("metric_id"),
         F.col("_s.metric_name").alias("metric_name"),
         F.col("_s.metric_value").alias("metric_value"),
         now.cast("timestamp").alias("measured_at"),

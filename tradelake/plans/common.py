@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tradelake.functions.times import utc_literal
 from tradelake.session import apply_required_settings, shared_folder
 from tradelake.sources.tables import read_table
 
@@ -24,8 +24,7 @@ def run_clock(spark: SparkSession) -> dt.datetime:
 
 def clock_column(clock: dt.datetime):
     """A UTC timestamp literal that does not depend on the session time zone."""
-    micros = int((clock - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
+    return utc_literal(clock)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

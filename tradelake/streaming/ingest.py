@@ -133,9 +133,11 @@ def process_batch(spark: SparkSession, outcomes: DataFrame, tables: StreamTables
 
 
 def refresh_pending(spark: SparkSession, tables: StreamTables, batch_id: int) -> int:
-    dates = _pending_dates(spark, tables, batch_id)
+    """Refresh the dates stored since the last refresh; the first refresh covers all of bronze."""
+    earlier = tables.refreshes.read(spark, with_batch=True).filter(F.col("batch_id") < batch_id)
+    dates = None if earlier.isEmpty() else _pending_dates(spark, tables, batch_id)
     rows = run_refresh(spark, tables.pipeline.bronze, tables.pipeline.silver, tables.pipeline.logs,
-                       dates=dates, batch_id=batch_id) if dates else 0
+                       dates=dates, batch_id=batch_id) if dates is None or dates else 0
     tables.refreshes.write_batch(spark.createDataFrame([(True,)], REFRESHED), batch_id)
     return rows
 
@@ -154,17 +156,13 @@ def start_ingest(spark: SparkSession, outcomes_stream: DataFrame, tables: Stream
     )
 
 
-def trade_stream_outcomes(stream: DataFrame, copy_window: str = "1 hour") -> DataFrame:
+def trade_stream_outcomes(stream: DataFrame) -> DataFrame:
     """Outcomes of a trade record stream, with identical repeated records dropped.
 
-    Copies of one broker record share ``received_at``; the stream is consumed
-    in ``received_at`` order, so a copy always arrives within ``copy_window``
-    of the original and the deduplication state stays bounded.
+    A record of any age counts, and its copy may come at any time, so the positions seen
+    stay in the stream's state without a time limit.
     """
-    distinct = stream.withWatermark("received_at", copy_window).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
-    return trade_outcomes(distinct)
+    return trade_outcomes(stream.dropDuplicates(["topic", "partition", "offset"]))
 
 
 def push_stream_outcomes(stream: DataFrame) -> DataFrame:
