@@ -22,6 +22,8 @@ QUERIES = {
     "log_counters": monitoring.log_counters,
     "counter_deltas_per_minute": monitoring.counter_deltas_per_minute,
     "error_alerts": monitoring.error_alerts,
+    "log_metrics_from_definitions": monitoring.log_metrics_from_definitions,
+    "stale_rollup_dates": monitoring.stale_rollup_dates,
     "error_ratio_per_period": monitoring.error_ratio_per_period,
     "slow_processing_alerts": monitoring.slow_processing_alerts,
     "inactivity_alerts": monitoring.inactivity_alerts,
@@ -59,7 +61,7 @@ def test_query_matches_sql(spark, medium_dir, name):
     assert_same(QUERIES[name](spark, medium_dir), medium_dir, EXPECTED[name])
 
 
-@pytest.mark.parametrize("name", ["counter_deltas_per_minute", "inactivity_alerts", "consumer_restarts_from_metrics",
+@pytest.mark.parametrize("name", ["counter_deltas_per_minute", "stale_rollup_dates", "log_metrics_from_definitions", "inactivity_alerts", "consumer_restarts_from_metrics",
                                   "slow_processing_alerts", "latest_metric_values", "recent_events_page",
                                   "reconcile_load_runs", "run_processing_time_stats", "number_nonblank_lines",
                                   "check_embeddings", "duplicate_run_ids", "sequence_breaks",
@@ -84,14 +86,14 @@ def test_negative_offset_page_is_empty_with_the_page_schema(spark, small_dir):
 def test_refresh_writes_one_log_record(spark, small_dir):
     from tradelake.plans.jobs import Pipeline, run_refresh
     from tradelake.session import new_run_folder
-    from tradelake.sources.sinks import BatchTable
     from tradelake.sources.tables import table_path
 
     p = Pipeline.at(new_run_folder(spark, "refresh-test"), bronze_base=table_path(small_dir, "stored_events"))
     rows = run_refresh(spark, p.bronze, p.silver, p.logs)
     assert rows == p.silver.read(spark).count() > 0
-    logs = BatchTable(p.logs.root + "_refresh", p.logs.schema).read(spark).collect()
-    assert len(logs) == 1 and logs[0]["status"] == "ok" and logs[0]["service"] == "rollup-refresh-job"
+    run_refresh(spark, p.bronze, p.silver, p.logs)
+    logs = p.logs.read(spark).collect()
+    assert len(logs) == 2 and logs[0]["status"] == "ok" and logs[0]["service"] == "rollup-refresh-job"
     assert logs[0]["error_message"] is None and logs[0]["event_id"] is None
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tradelake.operators import monitoring as M
+from tradelake.operators.logs import Counter
 
 LOGS = ("timestamp_utc timestamp, service string, component string, operation string, status string, "
         "event_id string, symbol string, source_topic string, processing_time_ms double, error_type string, "
@@ -36,6 +39,14 @@ def test_sliding_error_alerts_match_brute_force(spark):
     assert got == want
 
 
+def test_counters_of_the_caller(spark):
+    df = spark.createDataFrame([_log(5), _log(5), _log(65), _log(70, status="ok")], LOGS)
+    mine = [Counter("all", F.lit(True)), Counter("failed", F.col("status") == "error"), Counter("none", F.lit(False))]
+    assert {r["counter"]: r["total"] for r in M.log_counters(df, mine).collect()} == {"all": 3, "failed": 2, "none": 0}
+    deltas = {(r["counter"], r["period_start"].minute): r["count"] for r in M.counter_deltas(df, counters=mine).collect()}
+    assert deltas == {("all", 0): 1, ("all", 1): 2, ("failed", 0): 1, ("failed", 1): 1, ("none", 0): 0, ("none", 1): 0}
+
+
 def test_tumbling_alerts_and_counters(spark):
     rows = [_log(5), _log(5), _log(301), _log(302, status="ok"), _log(700, service="rollup-refresh-job", status="ok")]
     df = spark.createDataFrame(rows, LOGS)

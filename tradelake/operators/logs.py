@@ -101,6 +101,40 @@ def default_counters() -> list[Counter]:
     ]
 
 
+@dataclass(frozen=True)
+class LogMetric:
+    """A metric defined as configuration: records whose fields equal ``where``, split by ``labels``.
+
+    ``value`` names a numeric field whose distribution is reported too.
+    """
+
+    name: str
+    where: dict[str, str]
+    labels: tuple[str, ...] = ()
+    value: str | None = None
+
+    @property
+    def predicate(self) -> Column:
+        condition = F.lit(True)
+        for field, wanted in self.where.items():
+            condition = condition & (F.col(field) == F.lit(wanted))
+        return condition
+
+
+def default_log_metrics() -> list[LogMetric]:
+    """Counts and latencies of the push worker and of the rollup refresh."""
+    push = {"service": PUSH_SERVICE, "operation": PROCESS_OPERATION}
+    refresh = {"service": REFRESH_SERVICE}
+    return [
+        LogMetric("worker_message_processed_count", push | {"status": "ok"}, ("symbol", "source_topic")),
+        LogMetric("worker_message_error_count", push | {"status": "error"}, ("error_type", "source_topic")),
+        LogMetric("worker_processing_latency_ms", push, ("symbol", "source_topic"), "processing_time_ms"),
+        LogMetric("silver_refresh_success_count", refresh | {"status": "ok"}),
+        LogMetric("silver_refresh_error_count", refresh | {"status": "error"}, ("error_type",)),
+        LogMetric("silver_refresh_latency_ms", refresh, value="processing_time_ms"),
+    ]
+
+
 def distinct_records(logs: DataFrame) -> DataFrame:
     """Identical repeated records once (a hash aggregate, combined map-side)."""
     return logs.select(*LOG_COLUMNS).dropDuplicates()
@@ -117,5 +151,13 @@ def counted(logs: DataFrame, counters: list[Counter] | None = None) -> DataFrame
     return logs.withColumn("counter", F.explode(names))
 
 
+def counted_once(logs: DataFrame, counters: list[Counter] | None = None) -> DataFrame:
+    """``counted`` over distinct records; only records that some counter needs are shuffled."""
+    wanted = F.lit(False)
+    for counter in counters or default_counters():
+        wanted = wanted | counter.predicate
+    return counted(distinct_records(logs.filter(wanted)), counters)
+
+
 def counter_names(counters: list[Counter] | None = None) -> list[str]:
     return [c.name for c in (counters or default_counters())]

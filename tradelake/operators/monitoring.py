@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import MICROS_PER_SECOND, floor_to_period, seconds_between, utc_date
-from tradelake.operators.logs import PUSH_SERVICE, REFRESH_SERVICE, counted, counter_names, distinct_records
+from tradelake.operators.logs import (
+    LOG_COLUMNS, PUSH_SERVICE, REFRESH_SERVICE, Counter, LogMetric, counted_once, counter_names, default_log_metrics,
+    distinct_records,
+)
 from tradelake.operators.positions import nearest_rank, number_rows, previous_row
+from tradelake.plans.common import checkpointed
 
 ALERT_RULES = (("ingest_errors", "worker_message_error_count"), ("refresh_errors", "silver_refresh_error_count"))
 SLOW_RULES = (("slow_messages", PUSH_SERVICE, 2000.0), ("slow_refresh", REFRESH_SERVICE, 5000.0))
 SILENCE_RULES = (("no_messages", 15 * 60), ("no_refresh", 30 * 60))
 
 
-def log_counters(logs: DataFrame) -> DataFrame:
-    """Total of every counter; counters without records show 0."""
+def log_counters(logs: DataFrame, counters: list[Counter] | None = None) -> DataFrame:
+    """Total of every counter (the pipeline's own by default); counters without records show 0."""
     spark = logs.sparkSession
-    totals = counted(distinct_records(logs)).groupBy("counter").agg(F.count(F.lit(1)).alias("total"))
-    names = spark.createDataFrame([(n,) for n in counter_names()], "counter string")
+    totals = counted_once(logs, counters).groupBy("counter").agg(F.count(F.lit(1)).alias("total"))
+    names = spark.createDataFrame([(n,) for n in counter_names(counters)], "counter string")
     return names.join(totals, "counter", "left").select("counter", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
 
 
@@ -43,22 +47,71 @@ def _bounds(df: DataFrame, col: str):
     return (row["lo"], row["hi"]) if row and row["lo"] is not None else (None, None)
 
 
-def counter_deltas(logs: DataFrame, seconds: int = 60, offset_seconds: int = 0) -> DataFrame:
+def counter_deltas(logs: DataFrame, seconds: int = 60, offset_seconds: int = 0,
+                   counters: list[Counter] | None = None) -> DataFrame:
     """Count of each counter per period, idle periods as 0, first to last counted period."""
-    records = counted(distinct_records(logs))
-    counts = records.groupBy(
+    counts = counted_once(logs, counters).groupBy(
         "counter", floor_to_period(F.col("timestamp_utc"), seconds, offset_seconds).alias("period_start")
     ).agg(F.count(F.lit(1)).alias("count"))
-    return fill_counter_periods(counts, seconds, offset_seconds)
+    # The counts are small and read twice: for their first and last period, and to be filled.
+    return fill_counter_periods(checkpointed(counts), seconds, offset_seconds, counters)
 
 
-def fill_counter_periods(counts: DataFrame, seconds: int = 60, offset_seconds: int = 0) -> DataFrame:
+def log_metrics(logs: DataFrame, definitions: list[LogMetric] | None = None, seconds: int = 60) -> DataFrame:
+    """Count and value distribution of each defined metric per period and combination of its labels.
+
+    Identical repeated records count once, and a record may feed several
+    metrics.  There is a column for every label that some definition names;
+    those that are not a metric's own labels are null.
+    """
+    definitions = definitions or default_log_metrics()
+    labels = [c for c in LOG_COLUMNS if any(c in d.labels for d in definitions)]
+    wanted = F.lit(False)
+    for d in definitions:
+        wanted = wanted | d.predicate
+    fed = F.array_compact(F.array(*[
+        F.when(d.predicate, F.struct(
+            F.lit(d.name).alias("metric"),
+            *[(F.col(c) if c in d.labels else F.lit(None)).cast("string").alias(c) for c in labels],
+            (F.col(d.value) if d.value else F.lit(None)).cast("double").alias("value"),
+        )) for d in definitions
+    ]))
+    records = distinct_records(logs.filter(wanted)).select(
+        floor_to_period(F.col("timestamp_utc"), seconds).alias("period_start"), F.explode(fed).alias("_fed")
+    ).select("period_start", "_fed.*")
+    return records.groupBy("metric", "period_start", *labels).agg(
+        F.count(F.lit(1)).alias("count"), F.min("value").alias("min_value"), F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
+def stale_dates(stored: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per event date, how many stored events the rollups do not reflect yet.
+
+    Rollups reflect the successful refresh that began last, with all events
+    ingested up to its start.
+    """
+    began = F.unix_micros("timestamp_utc") - F.round(F.col("processing_time_ms") * 1000).cast("bigint")
+    refreshes = logs.filter((F.col("service") == REFRESH_SERVICE) & (F.col("status") == "ok"))
+    last = refreshes.agg(F.max(began)).first()[0]
+    reflected = F.lit(False) if last is None else F.unix_micros("ingested_at") <= F.lit(last)
+    dates = stored.groupBy(utc_date(F.col("event_timestamp")).alias("window_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.max(F.when(reflected, F.col("ingested_at"))).alias("reflected_ingested_at"),
+        F.max("ingested_at").alias("latest_ingested_at"),
+        F.count_if(~reflected).alias("pending_events"),
+    )
+    return dates.withColumn("stale", F.col("pending_events") > 0)
+
+
+def fill_counter_periods(counts: DataFrame, seconds: int = 60, offset_seconds: int = 0,
+                         counters: list[Counter] | None = None) -> DataFrame:
     """Every counter and period from the first to the last counted period; missing counts as 0."""
     spark = counts.sparkSession
     lo, hi = _bounds(counts, "period_start")
     if lo is None:
         return counts.select("counter", "period_start", F.col("count").cast("bigint"))
-    names = F.array(*[F.lit(n) for n in counter_names()])
+    names = F.array(*[F.lit(n) for n in counter_names(counters)])
     grid = period_grid(spark, lo, hi, seconds, offset_seconds).select("period_start", F.explode(names).alias("counter"))
     out = grid.join(counts, ["counter", "period_start"], "left")
     return out.select("counter", "period_start", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
@@ -81,8 +134,7 @@ def error_alerts(logs: DataFrame, seconds: int = 300, threshold: int = 0, slide_
     overlap, starting every ``slide_seconds`` (each record then counts in
     ``seconds / slide_seconds`` periods).
     """
-    records = counted(distinct_records(logs))
-    errors = records.select(error_rule().alias("rule"), "timestamp_utc").filter(F.col("rule").isNotNull())
+    errors = counted_once(logs).select(error_rule().alias("rule"), "timestamp_utc").filter(F.col("rule").isNotNull())
     if slide_seconds:
         period = F.window("timestamp_utc", f"{seconds} seconds", f"{slide_seconds} seconds").start
     else:

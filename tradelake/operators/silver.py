@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.times import utc_date
 from tradelake.operators.bronze import BRONZE_COLUMNS, BronzeTable
 from tradelake.operators.rollups import SILVER_COLUMNS, minute_aggregates
+from tradelake.session import path_exists
 from tradelake.sources.tables import BRONZE, SILVER
 
 
@@ -51,6 +52,9 @@ class SilverTable:
     root: str
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All rollups; none before the first refresh."""
+        if not path_exists(spark, self.root):
+            return spark.createDataFrame([], SILVER).select(*SILVER_COLUMNS)
         return spark.read.schema(SILVER + ", window_date date").parquet(self.root).select(*SILVER_COLUMNS)
 
     def overwrite(self, rows: DataFrame) -> int:

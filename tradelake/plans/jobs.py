@@ -178,9 +178,6 @@ def run_refresh(spark: SparkSession, bronze: BronzeTable, silver: SilverTable, l
     return rows
 
 
-def _write_refresh_log(log_root: BatchTable, record: DataFrame, batch_id: int) -> None:
-    refresh_root = BatchTable(log_root.root.rstrip("/") + "_refresh", log_root.schema)
-    refresh_root.write_batch(
-        record.select(F.lit("refresh").alias("source"), F.lit(str(batch_id)).alias("source_ref"), *LOG_COLUMNS),
-        batch_id,
-    )
+def _write_refresh_log(logs: BatchTable, record: DataFrame, batch_id: int) -> None:
+    """Add the record to the log table of the ingest; every run keeps its own."""
+    logs.append(record.select(F.lit("refresh").alias("source"), F.lit(str(batch_id)).alias("source_ref"), *LOG_COLUMNS))

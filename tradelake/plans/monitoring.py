@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import logs as L
 from tradelake.operators import monitoring as M
+from tradelake.operators.outcomes import push_outcomes, trade_outcomes, without_copies
+from tradelake.operators.tracing import trace_events
 from tradelake.plans.common import tables
 
 # Default selection of the log filter job: the push worker's successful
@@ -36,6 +38,24 @@ def counter_deltas_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
     return M.counter_deltas(_logs(spark, tables_dir), 60, 0)
 
 
+def log_metrics_from_definitions(spark: SparkSession, tables_dir: str,
+                                 definitions: list[L.LogMetric] | None = None) -> DataFrame:
+    """Counters and latencies per minute and labels, as the definitions ask."""
+    return M.log_metrics(_logs(spark, tables_dir), definitions)
+
+
+def stale_rollup_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event dates and the stored events that their rollups do not reflect yet."""
+    return M.stale_dates(tables(spark, tables_dir)("stored_events"), _logs(spark, tables_dir))
+
+
+def trace_events_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event from arrival through the worker's log to bronze, to find those acknowledged but never stored."""
+    t = tables(spark, tables_dir)
+    arrived = without_copies(trade_outcomes(t("trade_messages"))).unionByName(push_outcomes(t("push_requests")))
+    return trace_events(arrived, _logs(spark, tables_dir), t("stored_events"))
+
+
 def error_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.error_alerts(_logs(spark, tables_dir))
 

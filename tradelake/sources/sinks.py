@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tradelake.session import path_exists
 
+# Partition of the rows that belong to no batch.
+NO_BATCH = -1
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -30,6 +33,10 @@ class BatchTable:
             .parquet(self.root)
         )
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that belong to no batch; no later write replaces them."""
+        rows.withColumn("batch_id", F.lit(NO_BATCH).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(self.root)
+
     def read(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
         if path_exists(spark, self.root):
             df = spark.read.schema(self.schema + ", batch_id bigint").parquet(self.root)
