@@ -56,3 +56,10 @@ def as_text(v: Column) -> Column:
 def json_text(v: Column) -> Column:
     """Compact JSON text of a variant, strings quoted and escaped."""
     return F.to_json(v)
+
+
+def type_name(v: Column) -> Column:
+    """JSON type of a variant: string, number, boolean, null, object or array."""
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    found = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.coalesce(found[F.regexp_extract(kind(v), "^[A-Z]+", 0)], F.lit("number"))

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.functions import contract as C
+from tradelake.functions import json as J
 from tradelake.functions.times import micros_between, seconds_between, utc_date, utc_hour, utc_minute
 from tradelake.operators.bronze import drop_known, earliest_per_event
 from tradelake.operators.positions import number_rows, previous_row
+from tradelake.operators.validate import validate_payloads
 
 PERCENTILE_ACCURACY = 10_000  # rank error at most n / 10000
 
@@ -256,3 +259,30 @@ def dead_letter_reasons_daily(distinct_outcomes: DataFrame) -> DataFrame:
         utc_date(F.col("received_at")).alias("day"), "source", "stage", F.explode("failed_rules").alias("rule")
     )
     return rejected.groupBy("day", "source", "stage", "rule").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Top-level keys and their JSON types in the messages that are one JSON object, per topic.
+
+    Copies of a record are dropped after each payload is reduced to its keys
+    and types, so no payload is shuffled.
+    """
+    position = ("topic", "partition", "offset")
+    validated = validate_payloads(messages.select(*position, "received_at", "value"))
+    document = F.try_variant_get(J.json_document(F.col("payload_text")), "$", "map<string,variant>")
+    typed = F.transform(
+        F.map_entries(document), lambda entry: F.struct(entry["key"].alias("field"), J.type_name(entry["value"]).alias("value_type"))
+    )
+    objects = validated.filter(~F.col("stage").eqNullSafe("decode")).select(
+        *position, "received_at", (F.col("status") == "ok").alias("ok"), typed.alias("fields")
+    )
+    rows = objects.dropDuplicates(position).select("topic", "received_at", "ok", F.inline("fields"))
+    return rows.groupBy("topic", "field", "value_type").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("ok").alias("accepted"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    ).select(
+        "topic", "field", "value_type", F.col("field").isin(*C.FIELDS).alias("in_contract"),
+        "messages", "accepted", "first_received_at", "last_received_at",
+    )

@@ -106,3 +106,8 @@ def dead_letter_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame
     t = tables(spark, tables_dir)
     both = trade_outcomes(t("trade_messages")).unionByName(push_outcomes(t("push_requests")))
     return A.dead_letter_reasons_daily(without_copies(both).select("source", "received_at", "status", "stage", "failed_rules"))
+
+
+def profile_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types that producers really send, to see drift from the contract early."""
+    return A.payload_fields(tables(spark, tables_dir)("trade_messages"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.bronze import drop_known
 from tradelake.operators.envelopes import push_envelopes
+from tradelake.operators.event_ids import EventIdLookup
 from tradelake.operators.logs import LOG_COLUMNS
 from tradelake.operators.outcomes import (
     PUSH_SOURCE, TRADE_SOURCE, push_outcomes, response_code, trade_outcomes, without_copies,
@@ -101,6 +102,16 @@ def ingest_both_transports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.bronze.read(spark)
 
 
+def maintain_event_id_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date partition and topic of every stored event, kept current while both transports are ingested."""
+    t = tables(spark, tables_dir)
+    folder = new_run_folder(spark, "event-ids")
+    pipeline = Pipeline.at(folder, bronze_base=table_path(tables_dir, "stored_events"))
+    lookup = EventIdLookup(f"{folder}/event_ids")
+    ingest_batch(spark, both_transports(t), pipeline, batch_id=0, clock=run_clock(spark), lookup=lookup)
+    return lookup.read(spark)
+
+
 def quarantine_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected message of both transports, once, with payload, stage and reason."""
     t = tables(spark, tables_dir)

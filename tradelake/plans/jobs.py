@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.times import utc_date
 from tradelake.operators.bronze import BronzeTable, new_bronze_rows
+from tradelake.operators.event_ids import EventIdLookup
 from tradelake.operators.logs import (
     CONSUMER_COMPONENT, CONSUMER_SERVICE, LOG_COLUMNS, processing_log_records, refresh_log_record,
 )
@@ -121,8 +122,12 @@ def number_by_source(distinct: DataFrame, start: DataFrame | None = None, rows_b
 
 def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, batch_id: int,
                  clock: dt.datetime, start: DataFrame | None = None,
-                 refresh: bool = False, write_side_tables: bool = True) -> IngestReport:
-    """Store one batch of outcomes; see the module doc for the write order."""
+                 refresh: bool = False, write_side_tables: bool = True,
+                 lookup: EventIdLookup | None = None) -> IngestReport:
+    """Store one batch of outcomes; see the module doc for the write order.
+
+    With ``lookup``, stored ids are found in it, and it covers the new rows afterwards.
+    """
     started = time.monotonic()
     now = clock_column(clock)
     # Validated once and written to the shared checkpoint folder: every write
@@ -131,8 +136,15 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
     report = IngestReport(batch_id=batch_id)
     # The count is a proven bound on the batch's ids for the stored-id check.
     report.messages, report.touched_dates = batch_summary(batch)
-    rows = new_bronze_rows(batch, pipeline.bronze.ids(spark), now, batch_rows=report.messages)
+    if lookup is None:
+        stored = pipeline.bronze.ids(spark)
+    else:
+        lookup.update(spark, pipeline.bronze)
+        stored = lookup.find(spark, batch.filter(F.col("status") == "ok"))
+    rows = new_bronze_rows(batch, stored, now, batch_rows=report.messages)
     report.new_rows = _write_counted(rows, pipeline.bronze.append)
+    if lookup is not None:
+        lookup.update(spark, pipeline.bronze)
     if write_side_tables:
         pipeline.dead_letters.write_batch(dead_letter_rows(batch), batch_id)
         numbered = number_by_source(batch, start, rows_bound=report.messages)
