@@ -120,6 +120,15 @@ def number_by_source(distinct: DataFrame, start: DataFrame | None = None, rows_b
     ).drop("start_seq", "start_count")
 
 
+def reached_counts(spark: SparkSession, metrics: BatchTable, batch_id: int) -> DataFrame:
+    """Position and running count per transport after the batches before ``batch_id``, to continue from."""
+    earlier = metrics.read(spark, with_batch=True).filter(F.col("batch_id").between(0, batch_id - 1))
+    processed = F.max(F.when(F.col("metric_name") == "events_processed_total", F.col("metric_value"))).cast("bigint")
+    reached = earlier.groupBy("source").agg(F.max("seq"), F.coalesce(processed, F.lit(0)))
+    # One row per transport, fixed before the batch writes to the same table.
+    return spark.createDataFrame(reached.collect(), "source string, start_seq bigint, start_count bigint")
+
+
 def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, batch_id: int,
                  clock: dt.datetime, start: DataFrame | None = None,
                  refresh: bool = False, write_side_tables: bool = True,

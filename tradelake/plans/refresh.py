@@ -19,7 +19,7 @@ from tradelake.operators.positions import number_rows
 from tradelake.operators.rollups import minute_aggregates, upsert_aggregates
 from tradelake.operators.silver import SilverTable, bronze_for_dates
 from tradelake.plans.common import checkpointed, clock_column, run_clock, tables
-from tradelake.plans.jobs import Pipeline, ingest_batch, run_refresh
+from tradelake.plans.jobs import Pipeline, ingest_batch, reached_counts, run_refresh
 from tradelake.session import new_run_folder
 from tradelake.sources.tables import table_path
 
@@ -97,8 +97,9 @@ def replay_ingest_after_stop(spark: SparkSession, tables_dir: str, chunks: int =
     staged = checkpointed(ordered_chunks(t("trade_messages"), chunks))
     for i in range(chunks):
         chunk = trade_outcomes(staged.filter(F.col("chunk") == i).drop("chunk", "_seq"))
+        start = reached_counts(spark, p.metrics, i)
         if i + 1 in stop_after:
             # The first attempt writes bronze and stops before the rollup write.
-            ingest_batch(spark, chunk, p, batch_id=i, clock=run_clock(spark), refresh=False)
-        ingest_batch(spark, chunk, p, batch_id=i, clock=run_clock(spark), refresh=True)
+            ingest_batch(spark, chunk, p, batch_id=i, clock=run_clock(spark), start=start, refresh=False)
+        ingest_batch(spark, chunk, p, batch_id=i, clock=run_clock(spark), start=start, refresh=True)
     return p.bronze.read(spark)
