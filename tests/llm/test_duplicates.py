@@ -42,6 +42,17 @@ def test_components_match_all_pairs(spark, words):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found.values())
 
 
+def test_short_copies_are_found_among_many_longer_texts(spark):
+    passage = prose(1, 21)
+    rows = [(n, f"{passage} {prose(n, 10)}") for n in range(100, 1100)]
+    rows += [(5000, passage), (5001, f"{passage.rsplit(' ', 1)[0]} other")]
+    # Texts of one size that share two thirds, and copies of one of them.
+    rows += [(5002, f"{rows[500][1].rsplit(' ', 1)[0]} other")]
+    found = {row.doc_id: row.component_id for row in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()}
+    assert [found[doc_id] for doc_id, _ in rows] == brute_components(rows, 2)
+    assert found[5001] == 5000 and found[5002] == 600
+
+
 def test_odd_documents_have_groups(odd_docs, no_docs):
     found = near_duplicates(odd_docs).toPandas()
     assert len(found) == odd_docs.count()

@@ -4,10 +4,11 @@ One hash function orders the shingles of every text; a text's sketch is its lowe
 Texts with the same set of shingles are one node. Inverted lists of short runs of retained
 hashes bring similar nodes together: at a similarity of 0.8, two sketches of 48 hashes share no
 run of three with a chance below one in ten million, and unrelated texts share a run only if
-three common shingles fall side by side. Each list compares its nodes with a few of them only,
-so the work grows with the lists' total length, not with the square of a group of copies. Pairs
-whose union sketch makes the wanted similarity possible join nodes into loose groups. Within
-these, exact similarities of the whole sets decide.
+three common shingles fall side by side. Each list first compares its nodes with two of them only,
+which joins the members of a group of copies without comparing them all. If several groups are left
+in a list, a short list has all their pairs compared, and a long one joins them unseen: every two
+nodes of a list are then in one group or were compared. Pairs whose union sketch makes the wanted similarity
+possible join nodes into loose groups. Within these, exact similarities of the whole sets decide.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ SKETCH = 48
 RUN = 3
 #: Standard errors that an estimate may fall short of the wanted similarity.
 DOUBT = 5
+#: Nodes of the longest list whose pairs are all compared.
+CROWDED = 8
 #: Bytes of text that are compared in one task at a time; larger groups are compared block by block.
 BLOCK_BYTES = 8 << 20
 
@@ -50,7 +53,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch"), F.first("n_bytes").alias("n_bytes"),
     )
-    groups = connected_components(loose_links(nodes, similarity))
+    groups = loose_groups(nodes, similarity)
     members = checkpointed(
         groups.select("node", "component").unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
         .join(nodes.select("node", "first_id", "n_bytes"), "node")
@@ -91,33 +94,64 @@ def set_hash(found: np.ndarray) -> int:
     return int(run_hashes(found[:1] + np.bitwise_xor.reduce(found * (found >> np.uint64(7) | np.uint64(1))), 1).view(np.int64)[0])
 
 
-def loose_links(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of nodes (a, b) whose sketches allow the wanted similarity, enough of them to join all such groups."""
+def loose_groups(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Groups (node, component) that hold together all nodes whose sketches allow the wanted similarity."""
+    lists = checkpointed(shared_lists(nodes))
+    heads = lists.select("node", F.explode(F.array("low", "high")).alias("head"))
+    groups = connected_components(possible_links(nodes, heads, similarity))
+    parted = checkpointed(parted_lists(lists, groups))
+    crowded = F.col("held") > CROWDED
+    apart = possible_links(nodes, pairs_apart(parted.where(~crowded), similarity), similarity)
+    joined = parted.where(crowded).select(F.col("component").alias("a"), F.col("largest").alias("b")).distinct()
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(apart).unionByName(joined))
+
+
+def shared_lists(nodes: DataFrame) -> DataFrame:
+    """Inverted lists of two nodes or more: run, node, n_shingles, and two nodes of the list (low, high)."""
     runs = F.expr(
         f"transform(sequence(0, greatest(size(sketch) - {RUN}, 0)), i -> xxhash64(slice(sketch, i + 1, {RUN})))"
     )
     # Sets of few shingles may differ in the middle of every run of three: they also stand in lists of two.
     pairs = F.expr("if(size(sketch) between 4 and 6, transform(sequence(1, size(sketch) - 1), i -> xxhash64(slice(sketch, i, 2))), array())")
-    lists = nodes.where("n_shingles > 1").select("node", F.explode(F.array_distinct(F.concat(runs, pairs))).alias("run"))
+    lists = nodes.where("n_shingles > 1").select("node", "n_shingles", F.explode(F.array_distinct(F.concat(runs, pairs))).alias("run"))
     # One order for all lists: those of a large group of copies then have few different heads.
     order = F.struct(F.xxhash64("node"), "node")
     heads = lists.groupBy("run").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low <> high")
-    pairs = (
-        lists.join(heads, "run")
-        .select("node", F.explode(F.array("low.node", "high.node")).alias("head"))
-        .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
-        .where("a <> b").distinct()
+    return lists.join(heads, "run").select("run", "node", "n_shingles", F.col("low.node").alias("low"), F.col("high.node").alias("high"))
+
+
+def parted_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists whose nodes stand in several groups: run, node, n_shingles, component, held (nodes), largest (group)."""
+    placed = lists.join(groups, "node", "left").select("run", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    largest = (
+        placed.groupBy("run", "component").agg(F.count("*").alias("held"))
+        .groupBy("run").agg(F.sum("held").alias("held"), F.max(F.struct("held", "component")).alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1").select("run", "held", F.col("largest.component").alias("largest"))
+    )
+    return placed.join(largest, "run")
+
+
+def pairs_apart(lists: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (node, head) of each list that stand in different groups and whose sizes allow the wanted similarity."""
+    heads = lists.select("run", F.col("node").alias("head"), F.col("n_shingles").alias("size"), F.col("component").alias("own"))
+    return (
+        lists.join(heads, "run").where("node < head and component <> own")
+        .where(F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size"))
+        .select("node", "head")
     )
-    sketches = nodes.select("node", "n_shingles", "sketch")
-    a, b = (sketches.select(F.col("node").alias(x), F.struct("n_shingles", "sketch").alias(f"of_{x}")) for x in "ab")
+
+
+def possible_links(nodes: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (node, head), as a and b, whose sketches allow the wanted similarity."""
+    pairs = pairs.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).where("a <> b").distinct()
+    # Hashes are unsigned: flipping the top bit makes signed order the same.
+    flipped = F.transform("sketch", lambda v: v.bitwiseXOR(F.lit(-(2**63))))
+    a, b = (nodes.select(F.col("node").alias(x), flipped.alias(f"hex_{x}")) for x in "ab")
     least = similarity - DOUBT * (similarity * (1 - similarity) / SKETCH) ** 0.5
     lowest = F.expr(f"slice(array_sort(array_union(hex_a, hex_b)), 1, {SKETCH})")
-    # Hashes are unsigned: flipping the top bit makes signed order the same.
-    flipped = lambda x: F.transform(F.col(f"of_{x}.sketch"), lambda v: v.bitwiseXOR(F.lit(-(2**63))))
-    close = F.least("of_a.n_shingles", "of_b.n_shingles") >= similarity * F.greatest("of_a.n_shingles", "of_b.n_shingles")
     return (
-        pairs.join(a, "a").join(b, "b").where(close)
-        .select("a", "b", flipped("a").alias("hex_a"), flipped("b").alias("hex_b"))
+        pairs.join(a, "a").join(b, "b")
         .withColumn("lowest", lowest)
         .where(F.size(F.array_intersect(F.array_intersect("lowest", "hex_a"), "hex_b")) >= least * F.size("lowest"))
         .select("a", "b")
