@@ -81,6 +81,19 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert found[11].text == rows[7][1] and found[12].text is None
 
 
+def test_mostly_recurring_documents_lose_their_lines_unless_they_are_copies(spark):
+    passage, menu = prose(99, 60), [prose(200 + n, 6) for n in range(3)]
+    page = "\n".join(prose(300 + n, 60) for n in range(5))
+    texts = {n: f"{passage}\n{prose(n, 12)}" for n in range(4)}
+    texts |= {10 + n: f"{menu[n]}\n{prose(10 + n, 80)}" for n in range(3)}
+    texts |= {20 + n: "\n".join(menu) for n in range(3)}
+    texts |= {30: page, 31: page, 32: f"{page}\n{prose(32, 9)}"}
+    found = {row.doc_id: row for row in drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert [found[n].dropped_lines for n in range(4)] == [[], [0], [0], [0]]
+    assert [found[20 + n].text for n in range(3)] == ["", "", ""]
+    assert all(found[n].text == texts[n] for n in (10, 11, 12, 30, 31, 32))
+
+
 def test_other_columns_survive(odd_docs, no_docs):
     found = drop_recurring_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "dropped_lines"]

@@ -4,10 +4,12 @@ A fixed-depth tree sorts lines by their number of words, then by their leading w
 cut into parts. Words with digits are variable fields. A template leaves out at most one more part
 of the line, so lines that differ only in, say, a name near the end share one. Every level is a
 hash, so templates are counted by Spark without a tree in memory. A template that stands in
-enough documents stays in the first of them and goes from the others.
+enough documents stays in the first of them and goes from the others. A near copy of a document
+loses only what that document loses too, so that both can still be recognised as copies.
 """
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +27,26 @@ PARTS = 3
 #: Words of the shortest line that can go, and of the shortest that may differ in a part.
 SHORTEST = 3
 SHORTEST_OPEN = 12
-#: A document of which more recurs is a copy as a whole, left to the removal of near duplicates.
+#: Similarity of a near copy to its original, in runs of so many words.
 COPIED = 0.8
+SHINGLE_WORDS = 5
 
 _DIGIT = np.array([chr(byte).isdigit() and byte < 128 for byte in range(256)])
 
 
-def line_templates(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Words in each line of a text, and its templates' hashes: one row per line, 0 where there is none."""
+def line_templates(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words in each line of a text, those with digits, and its templates' hashes: one row per line, 0 where there is none.
+
+    Bit 1 of a hash is set if the template recurs from two documents on.
+    """
     data = (text or "").encode()
     ends = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), len(data))
     starts, stops = word_spans(data)
     hashes = span_hashes(data, starts, stops)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[np.frombuffer(data, np.uint8)])])
-    hashes[digits[stops] > digits[starts]] = 0
+    varied = digits[stops] > digits[starts]
+    hashes[varied] = 0
+    varied = np.concatenate([[0], np.cumsum(varied)])
     last = np.searchsorted(starts, ends)
     first = np.concatenate([[0], last[:-1]])
     count = last - first
@@ -46,13 +54,43 @@ def line_templates(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + mixed(place.astype(np.uint64) + np.uint64(1))), dtype=np.uint64)])
     whole = total[last] - total[first] + count.astype(np.uint64)
     found = np.zeros((len(ends), 1 + PARTS), np.uint64)
-    found[:, 0] = np.where(count >= SHORTEST, mixed(whole) | np.uint64(1), np.uint64(0))
+    found[:, 0] = np.where(count >= SHORTEST, mixed(whole) & ~np.uint64(2) | np.uint64(1), np.uint64(0))
     rest = np.maximum(count - LEADING, 0)
     for part in range(PARTS):
         low, high = (first + np.minimum(LEADING, count) + rest * k // PARTS for k in (part, part + 1))
-        open_ = mixed(whole - (total[high] - total[low]) + np.uint64(part + 1)) | np.uint64(1)
+        open_ = mixed(whole - (total[high] - total[low]) + np.uint64(part + 1)) & ~np.uint64(2) | np.uint64(1)
         found[:, part + 1] = np.where(count >= SHORTEST_OPEN, open_, np.uint64(0))
-    return count, found.view(np.int64)
+    return count, varied[last] - varied[first], found.view(np.int64)
+
+
+def text_template(text: str | None) -> int:
+    """A hash of the whole text, which recurs from two documents on; no line has it."""
+    return int.from_bytes(blake2b((text or "").encode(), digest_size=8).digest(), "little", signed=True) & ~1 | 2
+
+
+def recurring_lines(text: str, gone: dict[int, tuple[int, int]]) -> np.ndarray:
+    """Whether each line of a text goes. ``gone``: the first document of each recurring template, and its words."""
+    words, varied, kinds = line_templates(text)
+    known = np.array(sorted(gone), np.int64)
+    place = np.minimum(np.searchsorted(known, kinds), len(known) - 1)
+    held = known[place] == kinds
+    goes = held.any(axis=1)
+    firsts = np.array([gone[template][0] for template in known.tolist()], np.int64)[place]
+    whole = held[:, 0]
+    if not whole.any():
+        return goes
+    owners, at = np.unique(firsts[whole, 0], return_inverse=True)
+    owner = owners[np.bincount(at, words[whole]).argmax()]
+    from_owner = whole & (firsts[:, 0] == owner)
+    copied = gone.get(text_template(text), (None, 0))[0] == owner
+    if not copied:
+        # Runs of words that are surely shared: none across the edge of a stretch of lines, none with a varied word.
+        stretches = np.count_nonzero(from_owner & ~np.concatenate([[False], from_owner[:-1]]))
+        lost = SHINGLE_WORDS * varied[from_owner].sum() + (SHINGLE_WORDS - 1) * stretches
+        shared = words[from_owner].sum() - lost
+        owner_words = gone[int(kinds[from_owner, 0][0])][1]
+        copied = shared >= COPIED * (words.sum() + owner_words - 2 * (SHINGLE_WORDS - 1) - shared)
+    return goes & (held & (firsts != owner)).any(axis=1) if copied else goes
 
 
 def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
@@ -65,15 +103,25 @@ def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFra
 
     def templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [np.unique(line_templates(text.as_py())[1]) for text in batch["text"]]
+            own, words = [], []
+            for text in batch["text"].to_pylist():
+                count, _, kinds = line_templates(text)
+                own.append(np.unique(np.append(kinds, text_template(text) if count.any() else 0)))
+                words.append(count.sum())
             at = np.repeat(np.arange(len(own)), [len(x) for x in own])
-            rows = pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(at)), "template": pa.array(np.concatenate([np.empty(0, np.int64), *own]))})
+            rows = pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(at)), "template": pa.array(np.concatenate([np.empty(0, np.int64), *own])), "words": pa.array(np.array(words, np.int64)[at])})
             yield rows.filter(pa.array(rows["template"].to_numpy() != 0))
 
     ids = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    found = checkpointed(ids.mapInArrow(templates, "doc_id long, template long"))
-    again = found.groupBy("template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first")).where(F.col("docs") >= recurring)
-    gone = found.join(again, "template").where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("template").alias("gone"))
+    found = checkpointed(ids.mapInArrow(templates, "doc_id long, template long, words long"))
+    # Of rows that share a doc_id, the longest text counts.
+    first = F.min(F.struct("doc_id", (-F.col("words")).alias("less"))).alias("first")
+    enough = F.when(F.col("template").bitwiseAND(F.lit(2)) != 0, min(2, recurring)).otherwise(recurring)
+    again = found.groupBy("template").agg(F.count("*").alias("docs"), first).where(F.col("docs") >= enough)
+    gone = (
+        found.join(again, "template").where("doc_id <> first.doc_id").groupBy("doc_id")
+        .agg(F.collect_set(F.struct("template", F.col("first.doc_id").alias("first"), (-F.col("first.less")).alias("words"))).alias("gone"))
+    )
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,11 +129,10 @@ def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFra
             for text, own in zip(batch["text"], batch["gone"], strict=True):
                 lines, text = np.empty(0, np.int64), text.as_py()
                 if own.is_valid and text:
-                    words, kinds = line_templates(text)
-                    goes = np.isin(kinds, own.values.to_numpy()).any(axis=1)
-                    if words[goes].sum() <= COPIED * words.sum():
-                        lines = np.flatnonzero(goes)
-                        text = "\n".join(line for line, out in zip(text.split("\n"), goes, strict=True) if not out)
+                    columns = (own.values.field(n).to_pylist() for n in range(3))
+                    goes = recurring_lines(text, {template: (first, words) for template, first, words in zip(*columns, strict=True)})
+                    lines = np.flatnonzero(goes)
+                    text = "\n".join(line for line, out in zip(text.split("\n"), goes, strict=True) if not out)
                 texts.append(text)
                 dropped.append(lines)
             columns = [texts if name == "text" else batch[name] for name in batch.schema.names[:-1]]
