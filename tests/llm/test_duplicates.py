@@ -94,6 +94,13 @@ def test_mostly_recurring_documents_lose_their_lines_unless_they_are_copies(spar
     assert all(found[n].text == texts[n] for n in (10, 11, 12, 30, 31, 32))
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    long, short = prose(1, 50), prose(2, 49)
+    rows = [(n, "\n".join([prose(10 + n, 70), long, short])) for n in range(2)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.dropped_lines for row in found] == [[], [1]]
+
+
 def test_other_columns_survive(odd_docs, no_docs):
     found = drop_recurring_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "dropped_lines"]

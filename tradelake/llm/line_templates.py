@@ -22,6 +22,8 @@ from tradelake.plans.common import checkpointed
 
 #: Documents in which a template recurs.
 RECURRING = 3
+#: Words of the shortest line that recurs as a whole from two documents on.
+LONG = 50
 LEADING = 3
 PARTS = 3
 #: Words of the shortest line that can go, and of the shortest that may differ in a part.
@@ -55,6 +57,7 @@ def line_templates(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray
     whole = total[last] - total[first] + count.astype(np.uint64)
     found = np.zeros((len(ends), 1 + PARTS), np.uint64)
     found[:, 0] = np.where(count >= SHORTEST, mixed(whole) & ~np.uint64(2) | np.uint64(1), np.uint64(0))
+    found[count >= LONG, 0] |= np.uint64(2)
     rest = np.maximum(count - LEADING, 0)
     for part in range(PARTS):
         low, high = (first + np.minimum(LEADING, count) + rest * k // PARTS for k in (part, part + 1))
@@ -96,7 +99,7 @@ def recurring_lines(text: str, gone: dict[int, tuple[int, int]]) -> np.ndarray:
 def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
     """``docs`` (doc_id, text) without lines whose template stands in ``recurring`` documents or more.
 
-    The document with the smallest doc_id keeps them. The last column, dropped_lines, has the
+    Lines of ``LONG`` words or more, but for words with digits the same, go from two documents on. The document with the smallest doc_id keeps them. The last column, dropped_lines, has the
     numbers (from 0) of the lines that went; all others stay as they are. Texts without words,
     null texts and rows without doc_id are left alone; rows that share a doc_id are one document.
     """
