@@ -12,9 +12,7 @@ from tradelake.llm.tokens import TextEncoder
 
 
 def own_ids(vocabulary, text):
-    tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(vocabulary).encode(text or "", add_special_tokens=False).ids
 
 
 def crc(ids):
@@ -23,7 +21,7 @@ def crc(ids):
 
 def test_encoder_gives_the_tokenizers_ids(vocabulary, odd_rows):
     texts = [row[1] for row in odd_rows] + [
-        "a\x1cb \x85 c", "it's  ½ ² Ⅷ x  y z", "<|endoftext|> hi\n\n  there '", "'S don't''ll ٣٤ हिन्दी a​b", " \n", "\r\n\ta  b", "  ", "a ",
+        "a\x1cb \x85 c", "it's  ½ ² Ⅷ x  y z", "<|endoftext|> hi\n\n  there '", "'S don't''ll ٣٤ हिन्दी a​b", " \n", "<|endoftext|>", "é  <|endoftext|><|endoftext|>  b <|endoftext", "\r\n\ta  b", "  ", "a ",
     ]
     encoder = TextEncoder(vocabulary)
     for text in texts:

@@ -3,7 +3,8 @@
 Byte-level BPE never merges across the pieces of its split pattern, so the ids of a text are
 the ids of its pieces in order. Texts repeat pieces; a worker process has the tokenizer's
 model encode each piece once and keeps its ids. That gives exactly the tokenizer's ids,
-several times faster than encoding every text from scratch.
+several times faster than encoding every text from scratch. The vocabulary's added tokens, such
+as an end-of-text mark, are cut out of a text first and keep their own ids.
 """
 
 import os
@@ -37,16 +38,30 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; special-token strings are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids; an added token in a text gets its own id."""
 
     def __init__(self, path: str):
-        self._model = Tokenizer.from_file(path).model
+        tokenizer = Tokenizer.from_file(path)
+        self._model = tokenizer.model
         self._ids: dict[str, bytes] = {}
+        added = tokenizer.get_added_tokens_decoder()
+        if any(token.lstrip or token.rstrip or token.single_word for token in added.values()):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self._added = {token.content: np.array([n], "<u4").tobytes() for n, token in added.items()}
+        # Of tokens that start at one place, the longest counts.
+        self._any_added = re.compile(f"({'|'.join(map(re.escape, sorted(self._added, key=len, reverse=True)))})")
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as bytes; a null or empty text has none."""
         if not text:
             return b""
+        if any(token in text for token in self._added):
+            parts = self._any_added.split(text)
+            return b"".join(self._added[part] if n % 2 else self._encode(part) for n, part in enumerate(parts))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         pieces = (_ASCII_PIECE if text.isascii() else _ANY_PIECE).findall(text)
         ids, at = list(map(self._ids.get, pieces)), -1
         for _ in range(ids.count(None)):
