@@ -2,7 +2,8 @@
 
 The automaton holds every run of words of all templates. Streaming a text through it gives the
 longest run that ends at each word. Long runs that follow one another in the text and in a
-template are chained; a template is found where chains cover enough of it.
+template are chained; a template is found where chains cover enough of it. Where notices of several licences fit one place, the one that
+explains most words counts.
 """
 
 from collections.abc import Iterator
@@ -34,11 +35,38 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
      "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
      "conditions and the following disclaimer."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by", "Licensed under CC BY 4.0."),
+    ("gpl", "This work is licensed under the GNU General Public License, version 2."),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("mpl", "subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl", "Licensed under the Mozilla Public License, version 2.0."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("epl", "Licensed under the Eclipse Public License, version 2.0."),
+    ("isc", "Released under the ISC License."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("bsd", "Released under the BSD License."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("unlicense", "Released under the Unlicense."),
+    ("cc0", "Licensed under CC0 1.0."),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("all-rights-reserved", "All rights reserved."),
 ]
+#: Names of the terms of Creative Commons licences, which stand in all versions.
+CC_TERMS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+TEMPLATES += [
+    (f"cc-{short.lower()}", notice)
+    for short, long in CC_TERMS.items() for version, kind in CC_VERSIONS.items()
+    for notice in (f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {long} {version} {kind} License.")
+]
 #: Words of the shortest run that counts, and words of the text that may lie between two runs of a chain.
 SHORTEST_RUN = 3
 GAP = 12
@@ -138,17 +166,22 @@ class TemplateAutomaton:
                     chain[1:3] = start + length - 1, end
                 else:
                     own.append([start, start + length - 1, end, length])
-        return [
-            (self.labels[template], first, last, min(1.0, covered / self.lengths[template]))
+        found = [
+            (template, first, last, min(covered, self.lengths[template]))
             for template, own in chains.items() for first, last, _, covered in own
             if covered >= COVERED * self.lengths[template]
         ]
+        fit = lambda span: (span[3], span[3] / self.lengths[span[0]], -span[0])
+        return [
+            (self.labels[span[0]], *span[1:3], span[3] / self.lengths[span[0]]) for span in found
+            if not any(other[1] <= span[2] and span[1] <= other[2] and fit(other) > fit(span) for other in found)
+        ]
 
 
 @lru_cache(maxsize=1)
-def template_automaton() -> TemplateAutomaton:
-    """The automaton of the standard templates, built once in each worker process."""
-    return TemplateAutomaton(TEMPLATES)
+def template_automaton(templates: tuple[tuple[str, str], ...]) -> TemplateAutomaton:
+    """The automaton of the templates, built once in each worker process."""
+    return TemplateAutomaton(list(templates))
 
 
 @lru_cache(maxsize=1)
@@ -167,8 +200,8 @@ def phrase_places(words: np.ndarray) -> list[tuple[int, str]]:
     return found
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence phrases and covered licence templates in each text of ``docs`` (doc_id, text).
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """Licence phrases and covered licence ``templates`` (label, text) in each text of ``docs`` (doc_id, text).
 
     Returns for every row: doc_id, n_words, n_base (places of phrases), first_word and last_word
     (the first and last place, else null), base_labels and labels (of phrases; of templates too;
@@ -176,8 +209,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spans (label, first and last word, share). A null text is empty; other columns are ignored.
     """
 
+    notices = tuple(map(tuple, templates))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = template_automaton()
+        automaton = template_automaton(notices)
         for batch in batches:
             rows = []
             for text in batch["text"]:
