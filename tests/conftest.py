@@ -8,13 +8,9 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path[:0] = [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.path.dirname(os.path.abspath(__file__))]
 
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, under ``$TEST_DATA_DIR``."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+from data_folders import data_dir  # lies beside this file
 
 
 @pytest.fixture(scope="session")

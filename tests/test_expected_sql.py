@@ -70,7 +70,7 @@ def test_query_matches_sql(spark, medium_dir, name):
                                   "classify_push_outcomes", "rejection_summary", "symbol_activity_gaps",
                                   "audit_line_findings", "audit_load_runs", "dead_letter_reasons_daily"])
 def test_odd_tables(spark, name):
-    from conftest import data_dir
+    from data_folders import data_dir
 
     odd = data_dir("odd")
     assert_same(QUERIES[name](spark, odd), odd, EXPECTED[name])
@@ -101,7 +101,7 @@ def test_refresh_writes_one_log_record(spark, small_dir):
                                   "redelivery_counts", "conflicting_redeliveries", "audit_line_findings",
                                   "audit_load_runs"])
 def test_contract_sql_at_largest_scale(spark, name):
-    from conftest import data_dir
+    from data_folders import data_dir
 
     folder = data_dir("sf0.1")
     assert_same(QUERIES[name](spark, folder), folder, EXPECTED[name])

@@ -101,7 +101,7 @@ def test_coerced_values(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_brute_force_on_messages(spark, scale):
-    from conftest import data_dir
+    from data_folders import data_dir
     from tradelake.operators.validate import validate_messages
     from tradelake.sources.tables import read_table
 
@@ -169,7 +169,7 @@ def test_encode_round_trip(spark, small_dir):
 
 
 def test_push_outcomes_match_brute_force(spark):
-    from conftest import data_dir
+    from data_folders import data_dir
     from tradelake.operators.outcomes import push_outcomes
     from tradelake.sources.tables import read_table
 
