@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.words import run_hashes, span_hashes, word_spans
@@ -18,7 +18,8 @@ from tradelake.plans.common import checkpointed
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Measure: (spreads below and above the median that are still normal, least slack).
 LIMITS = {"symbols_per_word": (8, 0.1), "word_length": (15, 2.0)}
-#: Texts a group needs for limits of its own; smaller ones take those of the language, then of all.
+#: Texts at which a group's limits lie midway between its own and those of its language; a language's
+#: are drawn to those of all texts in the same way.
 GROUP_TEXTS = 100
 REPEATED_RUN = 5
 
@@ -89,12 +90,19 @@ def group_limits(measured: DataFrame) -> DataFrame:
     sketches = lambda table, name: table.select(*[c for c in ("lang", "source") if c in table.columns], F.struct("texts", *LIMITS).alias(name))
     own, lang, every = sketches(groups, "own"), sketches(by_lang, "by_lang"), sketches(total, "every")
     joined = own.join(lang.withColumnRenamed("lang", "lang_"), F.col("lang").eqNullSafe(F.col("lang_"))).join(every, F.lit(True))
-    enough = lambda name: F.when(F.col(f"{name}.texts") >= GROUP_TEXTS, F.col(name))
-    joined = joined.select("lang", "source", F.coalesce(enough("own"), enough("by_lang"), F.col("every")).alias("of"))
+    own_weight, lang_weight = (F.col(f"{name}.texts") / (F.col(f"{name}.texts") + GROUP_TEXTS) for name in ("own", "by_lang"))
     columns = []
     for measure, (spreads, slack) in LIMITS.items():
-        quarter, median, upper = (F.kll_sketch_get_quantile_double(f"of.{measure}", F.lit(q)) for q in (0.25, 0.5, 0.75))
-        # The smaller half-spread: up to half of a group may be junk on one side.
-        reach = spreads * F.least(median - quarter, upper - median) + slack
-        columns += [(median - reach).alias(f"{measure}_low"), (median + reach).alias(f"{measure}_high")]
+        bounds = [normal_range(f"{name}.{measure}", spreads, slack) for name in ("own", "by_lang", "every")]
+        for side, (own_bound, lang_bound, every_bound) in zip(("low", "high"), zip(*bounds, strict=True), strict=True):
+            wider = lang_weight * lang_bound + (1 - lang_weight) * every_bound
+            columns.append((own_weight * own_bound + (1 - own_weight) * wider).alias(f"{measure}_{side}"))
     return joined.select("lang", "source", *columns)
+
+
+def normal_range(sketch: str, spreads: float, slack: float) -> tuple[Column, Column]:
+    """Lowest and highest normal value by a quantile sketch: ``spreads`` half-spreads around the median, and some slack."""
+    quarter, median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+    # The smaller half-spread: up to half of a group may be junk on one side.
+    reach = spreads * F.least(median - quarter, upper - median) + slack
+    return median - reach, median + reach

@@ -1,7 +1,7 @@
 """Filtering of web pages by the reputation of their hosts.
 
-Rules label the outcome of each page: bad if one blocks it, good otherwise. A host's share of bad
-pages, whatever their paths, follows a beta-binomial model whose prior is the posterior of its registered domain, whose prior in turn
+The caller may label the outcomes of pages. Without labels a page counts as bad if a rule blocks it and
+as good otherwise. A host's share of bad pages, whatever their paths, follows a beta-binomial model whose prior is the posterior of its registered domain, whose prior in turn
 is that of its suffix, then of all pages. How strongly a level leans on the one above comes from
 how much the shares below it really differ. A page without a rule is blocked only if the lower
 bound of its host's posterior share lies above the limit.
@@ -23,17 +23,25 @@ BLOCKED_SHARE = 0.5
 BOUND = 1.645
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, blocked_share: float = BLOCKED_SHARE) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, blocked_share: float = BLOCKED_SHARE,
+                outcomes: DataFrame | None = None) -> DataFrame:
     """Allow or block the url of each of ``pages`` (page_id, url).
 
     Returns for every row: page_id, host, path, rule (null if none fits), verdict, and bound (the
     least likely share of blocked pages of the host). A url that is null or has no "://" has an
     empty host and path and is judged by the reputation of all such pages; other columns are ignored.
+    ``outcomes`` (page_id, bad) holds labelled outcomes, 1 for a bad page and 0 for a good one. If given,
+    hosts are judged by these alone, so that one without labels has the reputation of its domain.
     """
     parsed = pages.select("page_id", *url_parts(F.col("url"))).withColumn("rule", longest_rule(rules))
-    verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    parsed = parsed.withColumn("by_rule", verdicts[F.col("rule")])
-    hosts = host_reputation(parsed.select("host", F.coalesce(F.col("by_rule") == "block", F.lit(False)).cast("long").alias("bad")))
+    verdicts = [F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()]
+    parsed = parsed.withColumn("by_rule", F.coalesce(*verdicts, F.lit(None).cast("string")))
+    bad = F.coalesce(F.col("by_rule") == "block", F.lit(False)).cast("long").alias("bad")
+    if outcomes is None:
+        hosts = host_reputation(parsed.select("host", bad))
+    else:
+        labels = outcomes.groupBy("page_id").agg(F.max("bad").cast("long").alias("bad"))
+        hosts = host_reputation(parsed.select("page_id", "host").join(labels, "page_id", "left").select("host", "bad"))
     verdict = F.coalesce("by_rule", F.when(F.col("bound") > blocked_share, "block").otherwise("allow"))
     return parsed.join(hosts, "host").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "bound")
 

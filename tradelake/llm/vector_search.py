@@ -1,9 +1,9 @@
 """Nearest vectors by inner product through an inverted multi-index.
 
-Each half of a vector is quantised by its own centroids; a pair of centroids is a cell. A query
-visits cells in order of the summed distance of its halves to the pair, which a heap yields
-without looking at all pairs, until they hold enough vectors. Exact inner products rank what it
-has visited. Cells of any size are dealt into blocks, and so are the queries that visit them.
+Each half of a vector is quantised by its direction and length; a pair of such centroids is a cell.
+A query visits cells in order of the summed distance of its halves to the pair, where a centroid is
+the nearer, the larger an inner product its vectors allow. A heap yields the cells without looking at
+all pairs, until they hold enough vectors. Exact inner products rank what the query has visited. Cells of any size are dealt into blocks, and so are the queries that visit them.
 """
 
 import heapq
@@ -19,7 +19,11 @@ from tradelake.plans.common import checkpointed
 
 #: Vectors that the centroids are fitted to at most, chosen by a hash of their ids.
 SAMPLE = 20_000
-CENTROIDS = 32
+#: Directions of the centroids of a half, and lengths in each direction.
+DIRECTIONS = 32
+LENGTHS = 2
+#: Standard deviations by which a vector's product may exceed that of its centroid.
+REACH = 2.0
 #: Share of all vectors that a query visits. Half finds 0.9 of the nearest even among vectors
 #: without any structure; clustered vectors need far less.
 VISITED = 0.5
@@ -27,7 +31,7 @@ VISITED = 0.5
 BLOCK = 4000
 
 
-def fit_centroids(halves: np.ndarray, count: int = CENTROIDS, rounds: int = 15) -> np.ndarray:
+def fit_centroids(halves: np.ndarray, count: int = DIRECTIONS, rounds: int = 15) -> np.ndarray:
     """Centroids of rows by Lloyd's rounds from spread-out first rows; ends when nothing moves."""
     count = min(count, len(np.unique(halves, axis=0)))
     chosen = [0]
@@ -52,6 +56,31 @@ def distances(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (rows**2).sum(axis=1)[:, None] - 2 * rows @ centroids.T + (centroids**2).sum(axis=1)
 
 
+class HalfQuantizer:
+    """Centroids of one half of the vectors: ``LENGTHS`` ranges of length in each of some directions."""
+
+    def __init__(self, halves: np.ndarray):
+        lengths = np.linalg.norm(halves, axis=1)
+        self.directions = fit_centroids(halves / np.maximum(lengths, 1e-300)[:, None])
+        self.edges = np.quantile(lengths, np.arange(1, LENGTHS) / LENGTHS)
+        own = self.assign(halves)
+        count = np.maximum(1, np.bincount(own, minlength=len(self.directions) * LENGTHS))
+        self.centroids = np.zeros((len(count), halves.shape[1]))
+        np.add.at(self.centroids, own, halves)
+        self.centroids /= count[:, None]
+        off = ((halves - self.centroids[own]) ** 2).mean(axis=1)
+        self.spread = np.sqrt(np.bincount(own, off, len(count)) / count)
+
+    def assign(self, halves: np.ndarray) -> np.ndarray:
+        lengths = np.linalg.norm(halves, axis=1)
+        nearest = distances(halves / np.maximum(lengths, 1e-300)[:, None], self.directions).argmin(axis=1)
+        return nearest * LENGTHS + np.searchsorted(self.edges, lengths)
+
+    def farness(self, queries: np.ndarray) -> np.ndarray:
+        """For every query and centroid: minus the largest product that its vectors are likely to reach."""
+        return -(queries @ self.centroids.T + REACH * np.linalg.norm(queries, axis=1)[:, None] * self.spread)
+
+
 def visited_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted: int) -> list[int]:
     """Cells in order of summed distance until they hold ``wanted`` vectors; ``sizes`` has vectors by cell."""
     rows, columns = left.argsort(kind="stable"), right.argsort(kind="stable")
@@ -84,32 +113,33 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, vis
     length = int(sample["embedding"].map(len).mode()[0])
     rows = np.stack(sample["embedding"][sample["embedding"].map(len) == length]).astype(float)
     half = length // 2
-    left, right = fit_centroids(rows[:, :half]), fit_centroids(rows[:, half:])
+    left, right = HalfQuantizer(rows[:, :half]), HalfQuantizer(rows[:, half:])
+    columns = len(right.centroids)
     base, asked = (table.where(F.size("embedding") == length) for table in (base, asked))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 held = matrix(batch["embedding"])
-                cell = distances(held[:, :half], left).argmin(axis=1) * len(right) + distances(held[:, half:], right).argmin(axis=1)
+                cell = left.assign(held[:, :half]) * columns + right.assign(held[:, half:])
                 yield pa.record_batch({"vec_id": batch["vec_id"], "embedding": batch["embedding"], "cell": pa.array(cell, pa.int32())})
 
     indexed = checkpointed(base.mapInArrow(assign, "vec_id long, embedding array<double>, cell int"))
-    sizes = np.zeros(len(left) * len(right), np.int64)
+    sizes = np.zeros(len(left.centroids) * columns, np.int64)
     for cell, size in indexed.groupBy("cell").count().collect():  # one row per pair of centroids
         sizes[cell] = size
     # Neighbouring small cells share a block; a large cell has several.
     first = (np.cumsum(sizes) - sizes) // BLOCK
     parts = np.maximum(1, -(-sizes // BLOCK))
     first += np.cumsum(parts - 1) - (parts - 1)
-    grid, wanted = sizes.reshape(len(left), len(right)), max(count + 1, visited * sizes.sum())
+    grid, wanted = sizes.reshape(-1, columns), max(count + 1, visited * sizes.sum())
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             held, found = matrix(batch["embedding"]), []
-            near, far = distances(held[:, :half], left), distances(held[:, half:], right)
+            near, far = left.farness(held[:, :half]), right.farness(held[:, half:])
             for at in range(len(held)):
                 blocks: dict[int, list[int]] = {}
                 for cell in visited_cells(near[at], far[at], grid, wanted):
