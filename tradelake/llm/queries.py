@@ -6,11 +6,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.llm.alignment import align_tokenizers
+from tradelake.llm.filter_audit import audit_filters
 from tradelake.llm.licenses import scan_licenses
 from tradelake.llm.line_templates import drop_recurring_lines
 from tradelake.llm.mixing import mix_sources
 from tradelake.llm.near_duplicates import near_duplicates
 from tradelake.llm.packing import pack_documents
+from tradelake.llm.personal_data import find_personal_data
 from tradelake.llm.quality import judge_quality
 from tradelake.llm.token_files import read_token_files, write_token_files
 from tradelake.llm.toxicity import toxicity, train_toxicity
@@ -83,3 +86,18 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_folder(spark, "token-files")
     write_token_files(_table(spark, tables_dir, "documents"), path)
     return read_token_files(spark, path)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order, and each filter's fair share."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return align_tokenizers(_table(spark, tables_dir, "documents"))

@@ -43,6 +43,7 @@ class TextEncoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         self._model = tokenizer.model
+        self._vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         self._ids: dict[str, bytes] = {}
         added = tokenizer.get_added_tokens_decoder()
         if any(token.lstrip or token.rstrip or token.single_word for token in added.values()):
@@ -57,11 +58,11 @@ class TextEncoder:
             return b""
         if any(token in text for token in self._added):
             parts = self._any_added.split(text)
-            return b"".join(self._added[part] if n % 2 else self._encode(part) for n, part in enumerate(parts))
-        return self._encode(text)
+            return b"".join(self._added[part] if n % 2 else self.encode_plain(part) for n, part in enumerate(parts))
+        return self.encode_plain(text)
 
-    def _encode(self, text: str) -> bytes:
-        """The ids of a text without added tokens."""
+    def encode_plain(self, text: str) -> bytes:
+        """The ids of a text whose added tokens, if any, count as ordinary text."""
         pieces = (_ASCII_PIECE if text.isascii() else _ANY_PIECE).findall(text)
         ids, at = list(map(self._ids.get, pieces)), -1
         for _ in range(ids.count(None)):
@@ -69,6 +70,12 @@ class TextEncoder:
             ids[at] = self._ids.get(pieces[at]) or self._learn(pieces[at])
         return b"".join(ids)
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id of the vocabulary stands for."""
+        held = {letter: byte for byte, letter in _LETTERS.items()}
+        names = sorted(((n, name) for name, n in self._vocabulary.items()))
+        return [bytes(held.get(ord(letter), ord(letter) & 255) for letter in name) for _, name in names]
+
     def _learn(self, piece: str) -> bytes:
         if len(self._ids) >= KEPT_PIECES:
             self._ids.clear()
