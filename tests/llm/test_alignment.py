@@ -74,4 +74,5 @@ def test_galloping_finds_the_first_not_below(seed):
     chance = np.random.default_rng(seed)
     held = np.cumsum(chance.integers(1, 9 ** (seed + 1), 400))
     wanted = np.unique(np.append(chance.integers(0, held[-1], chance.integers(0, 300)), held[-1]))
-    assert gallop(wanted, held).tolist() == np.searchsorted(held, wanted).tolist()
+    start = chance.integers(0, len(held), len(wanted))
+    assert gallop(wanted, held, start).tolist() == np.searchsorted(held, wanted).tolist()

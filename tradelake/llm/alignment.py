@@ -32,14 +32,13 @@ DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups
 CHUNK = f"chunk long, {DOCUMENT}, links binary, times binary, pairs binary, documents binary"
 
 
-def gallop(wanted: np.ndarray, held: np.ndarray) -> np.ndarray:
+def gallop(wanted: np.ndarray, held: np.ndarray, start: np.ndarray) -> np.ndarray:
     """For each of the ascending ``wanted`` the place of the first of the ascending ``held`` that is not below it.
 
-    Every search starts at the place that the rank suggests and doubles its steps, up or down, until
+    Every search starts at a likely place (``start``) and doubles its steps, up or down, until
     it has passed the value; a binary search settles the rest. ``held`` must reach the largest wanted.
     """
     last = len(held) - 1
-    start = np.arange(len(wanted)) * last // max(1, len(wanted) - 1)
     up = held[start] < wanted
     low, high, step = np.where(up, start, -1), np.where(up, last, start), 1  # held[low] < wanted <= held[high]
     open_ = np.arange(len(wanted))
@@ -57,15 +56,19 @@ def gallop(wanted: np.ndarray, held: np.ndarray) -> np.ndarray:
     return high
 
 
-def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def overlaps(ends_a: np.ndarray, ends_b: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Places in both lists where tokens end together, and all pairs of places whose tokens share bytes.
 
-    Both lists of ends ascend, start from the same byte and reach the same last one.
+    Both lists of ends ascend, start from the same byte and reach the same last one. ``counts`` has the tokens
+    of each document on both sides; within one, a token's rank suggests where its end may be found.
     """
     if len(ends_a) > len(ends_b):
-        common_b, common_a, other, own = overlaps(ends_b, ends_a)
+        common_b, common_a, other, own = overlaps(ends_b, ends_a, counts[:, ::-1])
         return common_a, common_b, own, other
-    found = gallop(ends_a, ends_b)
+    (first_a, first_b), (count_a, count_b) = (counts.cumsum(axis=0) - counts).T, counts.T
+    step = count_b / np.maximum(count_a, 1)
+    start = (np.arange(len(ends_a)) * np.repeat(step, count_a) + np.repeat(first_b - first_a * step, count_a)).astype(np.int64)
+    found = gallop(ends_a, ends_b, np.clip(start, 0, len(ends_b) - 1))
     common = np.flatnonzero(ends_b[found] == ends_a)
     # The next token starts with the token found, or after it if both end together.
     first = np.concatenate([[0], (found + (ends_b[found] == ends_a))[:-1]])
@@ -88,6 +91,7 @@ class Aligner:
         ]
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in held], np.int64) for held in (self.bytes_a, self.bytes_b))
         self.digits = id_digits(max(len(self.bytes_a), len(self.bytes_b)))
+        self.widths = (self.digits > 0).sum(axis=1)
 
     def tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both sides for each text; none if a side does not give back the text's bytes after a space."""
@@ -95,7 +99,8 @@ class Aligner:
         for text, b in zip(texts, self.pieces.encode([text or "" for text in texts], num_threads=1), strict=True):
             a = np.frombuffer(self.encoder.encode_plain(f" {text}"), "<u4") if text else nothing
             whole = f" {text}".encode()
-            same = text and b"".join(map(self.bytes_b.__getitem__, b)) == whole == b"".join(map(self.bytes_a.__getitem__, a.tolist()))
+            # Byte-level tokens can leave out bytes that the vocabulary lacks, but never change any.
+            same = text and self.sizes_a[a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole
             out.append((a, np.array(b, np.uint32)) if same else (nothing, nothing))
         return out
 
@@ -105,7 +110,7 @@ class Aligner:
         a, b = (np.concatenate([pair[side] for pair in found]).astype(np.int64) for side in (0, 1))
         counts = np.array([[len(x), len(y)] for x, y in found], np.int64).reshape(-1, 2)
         none = np.empty(0, np.int64)
-        common_a, common_b, own, other = overlaps(self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum()) if len(a) else (none,) * 4
+        common_a, common_b, own, other = overlaps(self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum(), counts) if len(a) else (none,) * 4
         doc_of_a = np.repeat(np.arange(len(texts)), counts[:, 0])
         groups = np.bincount(doc_of_a[common_a], minlength=len(texts))
         hashes = self.group_hashes(a, b, common_a, common_b, counts)
@@ -136,7 +141,8 @@ class Aligner:
         at_a, at_b = np.arange(len(a)) + before_b[group_a], np.arange(len(b)) + before_a[group_b + 1]
         written = np.empty((len(a) + len(b), self.digits.shape[1]), np.uint8)
         written[at_a], written[at_b] = self.digits[a], self.digits[b]
-        size = (written > 0).sum(axis=1)
+        size = np.empty(len(written), np.int64)
+        size[at_a], size[at_b] = self.widths[a], self.widths[b]
         mark = np.full(len(written), ord(","), np.uint8)
         mark[at_a[common_a]], mark[at_b[common_b]] = ord("|"), ord(";")
         written[np.arange(len(written)), size] = mark
