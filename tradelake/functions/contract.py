@@ -19,13 +19,17 @@ Unknown keys are ignored.  Storage holds price and quantity as
 ``decimal(18,8)``: the contract test runs on the exact value, then the value is
 rounded half-up to 8 places, and a value that reaches 10^10 cannot be stored.
 
+These rules are the default :class:`Contract`.  A caller may pass another one, with
+its own rule for any field, to validation, ingest and the repair jobs.
+
 All rules are plain column expressions, so validation is one narrow projection
 (no shuffle, no Python) that runs the same in batch and streaming jobs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,17 +64,6 @@ _YEAR_10000_MICROS = 253_402_300_800_000_000
 
 STORAGE_LIMIT = 10**10  # decimal(18,8) holds values below 10^10
 
-# Rule codes of the contract, in field order.
-RULES = (
-    "schema_version",
-    "event_id",
-    "symbol",
-    "event_type",
-    "price",
-    "quantity",
-    "event_timestamp",
-)
-
 
 def field_columns(obj: Column) -> list[tuple[str, Column]]:
     """Per contract field, its JSON type (``_k_<field>``) and text (``_s_<field>``).
@@ -167,37 +160,84 @@ class ContractColumns:
     event_timestamp: Column
 
 
-def contract_columns() -> ContractColumns:
-    """The seven field rules over the columns made by :func:`field_columns`."""
-    k = {f: F.col(f"_k_{f}") for f in FIELDS}
-    s = {f: F.col(f"_s_{f}") for f in FIELDS}
-    price_text = positive_decimal_text(k["price"], s["price"])
-    quantity_text = positive_decimal_text(k["quantity"], s["quantity"])
-    ts = parse_event_timestamp(k["event_timestamp"], s["event_timestamp"])
-
-    def non_empty_string(f: str) -> Column:
-        return _is_string(k[f]) & (F.length(s[f]) >= 1)
-
-    def absent_or(f: str, literal: str) -> Column:
-        return k[f].isNull() | (_is_string(k[f]) & (s[f] == F.lit(literal)))
-
-    checks = [
-        ("schema_version", absent_or("schema_version", CONTRACT_VERSION)),
-        ("event_id", non_empty_string("event_id")),
-        ("symbol", non_empty_string("symbol")),
-        ("event_type", absent_or("event_type", EVENT_TYPE)),
-        ("price", price_text.isNotNull()),
-        ("quantity", quantity_text.isNotNull()),
-        ("event_timestamp", ts.isNotNull()),
-    ]
-    violations = F.array_compact(
-        F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(code)) for code, ok in checks])
-    )
+@dataclass(frozen=True)
+class TextRule:
+    """A string of at least one character, taken verbatim unless ``cleaned`` changes it first.
+
+    ``allowed`` lists the only values that pass; ``default`` stands for an absent field,
+    which fails without one.
+    """
+
+    allowed: tuple[str, ...] | None = None
+    default: str | None = None
+    cleaned: Callable[[Column], Column] | None = None
+
+    def value(self, kind: Column, text: Column) -> Column:
+        own = text if self.cleaned is None else self.cleaned(text)
+        passes = F.length(own) >= 1 if self.allowed is None else own.isin(*self.allowed)
+        found = F.when(_is_string(kind) & passes, own)
+        return found if self.default is None else F.when(kind.isNull(), F.lit(self.default)).otherwise(found)
+
+
+@dataclass(frozen=True)
+class DecimalRule:
+    """A number, or a string that holds one, that is finite and greater than 0.
+
+    ``below``, when given, is the first value that is too large.
+    """
+
+    below: int | None = None
+
+    def value(self, kind: Column, text: Column) -> Column:
+        found = positive_decimal_text(kind, text)
+        return found if self.below is None else F.when(found.try_cast("double") < self.below, found)
+
+
+@dataclass(frozen=True)
+class TimeRule:
+    """An event time in any of the accepted forms; ``since`` and ``until`` (UTC ISO texts) bound it, the end excluded."""
+
+    since: str | None = None
+    until: str | None = None
+
+    def value(self, kind: Column, text: Column) -> Column:
+        found = parse_event_timestamp(kind, text)
+        for bound, passes in ((self.since, Column.__ge__), (self.until, Column.__lt__)):
+            if bound is not None:
+                found = F.when(passes(found, F.lit(f"{bound}Z").cast("timestamp")), found)
+        return found
+
+
+@dataclass(frozen=True)
+class Contract:
+    """One rule per field; each gives the field's value, or null when the field breaks it.
+
+    Bronze holds trades only, so the event type has no rule of its own to change.
+    """
+
+    schema_version: TextRule = field(default=TextRule(allowed=(CONTRACT_VERSION,), default=CONTRACT_VERSION))
+    event_id: TextRule = field(default=TextRule())
+    symbol: TextRule = field(default=TextRule())
+    price: DecimalRule = field(default=DecimalRule())
+    quantity: DecimalRule = field(default=DecimalRule())
+    event_timestamp: TimeRule = field(default=TimeRule())
+
+    def rule(self, name: str) -> TextRule | DecimalRule | TimeRule:
+        return TextRule(allowed=(EVENT_TYPE,), default=EVENT_TYPE) if name == "event_type" else getattr(self, name)
+
+
+TRADE_CONTRACT = Contract()
+
+
+def contract_columns(contract: Contract = TRADE_CONTRACT) -> ContractColumns:
+    """The field rules of ``contract`` over the columns made by :func:`field_columns`."""
+    values = {name: contract.rule(name).value(F.col(f"_k_{name}"), F.col(f"_s_{name}")) for name in FIELDS}
+    violations = F.array_compact(F.array(*[F.when(value.isNull(), F.lit(name)) for name, value in values.items()]))
     return ContractColumns(
         violations=violations,
-        event_id=s["event_id"],
-        symbol=s["symbol"],
-        price=storable_decimal(price_text),
-        quantity=storable_decimal(quantity_text),
-        event_timestamp=ts,
+        event_id=values["event_id"],
+        symbol=values["symbol"],
+        price=storable_decimal(values["price"]),
+        quantity=storable_decimal(values["quantity"]),
+        event_timestamp=values["event_timestamp"],
     )

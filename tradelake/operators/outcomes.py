@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.contract import TRADE_CONTRACT, Contract
 from tradelake.operators.envelopes import PUSH_SOURCE_TOPIC, decode_envelopes
 from tradelake.operators.validate import validate_payloads
 
@@ -46,9 +47,9 @@ def _arrival(source_rank: int):
     )
 
 
-def trade_outcomes(messages: DataFrame) -> DataFrame:
-    """Outcomes of raw trade records (``topic, partition, offset, received_at, value``)."""
-    v = validate_payloads(messages.select("topic", "partition", "offset", "received_at", "value"))
+def trade_outcomes(messages: DataFrame, contract: Contract = TRADE_CONTRACT) -> DataFrame:
+    """Outcomes of raw trade records (``topic, partition, offset, received_at, value``) under ``contract``."""
+    v = validate_payloads(messages.select("topic", "partition", "offset", "received_at", "value"), contract=contract)
     v = v.withColumn("request_id", F.lit(None).cast("bigint"))
     return v.select(
         F.lit(TRADE_SOURCE).alias("source"),
@@ -64,14 +65,14 @@ def trade_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
-def push_outcomes(requests: DataFrame) -> DataFrame:
+def push_outcomes(requests: DataFrame, contract: Contract = TRADE_CONTRACT) -> DataFrame:
     """Outcomes of archived push bodies (``request_id, received_at, body``).
 
     An envelope failure gets stage ``'envelope'``; otherwise the decoded data
     bytes go through the same contract as trade records.
     """
     env = decode_envelopes(requests.select("request_id", "received_at", "body"))
-    v = validate_payloads(env.withColumnRenamed("data_bytes", "value"), value_col="value")
+    v = validate_payloads(env.withColumnRenamed("data_bytes", "value"), contract=contract)
     enveloped = F.col("envelope_error").isNotNull()
     v = (
         v.withColumn("topic", F.lit(None).cast("string"))

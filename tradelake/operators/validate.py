@@ -40,8 +40,8 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def validate_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the verdict columns to ``df`` for the message bytes in ``value_col``.
+def validate_payloads(df: DataFrame, value_col: str = "value", contract: C.Contract = C.TRADE_CONTRACT) -> DataFrame:
+    """Add the verdict columns to ``df`` for the message bytes in ``value_col``, under the rules of ``contract``.
 
     Added: ``status``, ``stage``, ``event_id``, ``symbol``, ``price``,
     ``quantity``, ``event_timestamp`` (typed; see module doc for which are
@@ -61,7 +61,7 @@ def validate_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
     staged = staged.select(*keep, "payload_text", F.col("_obj").isNotNull().alias("_parsed"),
                            *[c.alias(n) for n, c in C.field_columns(F.col("_obj"))])
-    cols = C.contract_columns()
+    cols = C.contract_columns(contract)
     staged = staged.select(
         *keep, "payload_text", "_parsed",
         cols.violations.alias("_violations"),
@@ -102,13 +102,13 @@ def validate_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     return fence(staged.select(*keep, verdict.alias("_verdict")), keep=keep).select(*keep, "_verdict.*")
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame, contract: C.Contract = C.TRADE_CONTRACT) -> DataFrame:
     """Verdict per raw trade record, keeping its source position columns.
 
     Columns: topic, partition, offset, received_at, status, stage, event_id,
     symbol, price, quantity, event_timestamp.
     """
-    v = validate_payloads(messages.select("topic", "partition", "offset", "received_at", "value"))
+    v = validate_payloads(messages.select("topic", "partition", "offset", "received_at", "value"), contract=contract)
     return v.select(
         "topic", "partition", "offset", "received_at", "status", "stage",
         "event_id", "symbol", "price", "quantity", "event_timestamp",

@@ -40,6 +40,7 @@ from tradelake.sources.sinks import BatchTable
 from tradelake.sources.tables import DEAD_LETTERS, WORKER_LOGS
 
 METRIC_SAMPLES = "source string, seq bigint, metric_id bigint, metric_name string, metric_value double, measured_at timestamp"
+REDRIVEN = "source string, source_ref string, outcome string, redriven_at timestamp"
 LOG_RECORDS = "source string, source_ref string, " + WORKER_LOGS
 
 
@@ -52,6 +53,7 @@ class Pipeline:
     metrics: BatchTable
     logs: BatchTable
     dead_letters: BatchTable
+    redriven: BatchTable
 
     @staticmethod
     def at(root: str, bronze_base: str | None = None) -> "Pipeline":
@@ -61,6 +63,7 @@ class Pipeline:
             metrics=BatchTable(f"{root}/metrics", METRIC_SAMPLES),
             logs=BatchTable(f"{root}/logs", LOG_RECORDS),
             dead_letters=BatchTable(f"{root}/dead_letters", DEAD_LETTERS),
+            redriven=BatchTable(f"{root}/redriven", REDRIVEN),
         )
 
 
@@ -70,25 +73,22 @@ class IngestReport:
     new_rows: int = 0
     touched_dates: list[dt.date] = field(default_factory=list)
     messages: int = 0
+    accepted: int = 0
     silver_rows: int | None = None
 
 
-def touched_dates(outcomes: DataFrame) -> list[dt.date]:
-    """UTC event dates of accepted messages; at most one value per calendar day."""
-    return batch_summary(outcomes)[1]
-
-
-def batch_summary(outcomes: DataFrame) -> tuple[int, list[dt.date]]:
-    """Row count and touched UTC event dates of a batch, in one aggregate.
+def batch_summary(outcomes: DataFrame) -> tuple[int, int, list[dt.date]]:
+    """Row count, accepted rows and touched UTC event dates of a batch, in one aggregate.
 
     The date set holds at most one value per calendar day.
     """
     ok = F.col("status") == "ok"
     row = outcomes.agg(
         F.count(F.lit(1)).alias("n"),
+        F.count_if(ok).alias("accepted"),
         F.collect_set(F.when(ok, utc_date(F.col("event_timestamp")))).alias("dates"),
     ).first()
-    return int(row["n"]), sorted(row["dates"] or [])
+    return row["n"], row["accepted"], sorted(row["dates"] or [])
 
 
 def dead_letter_rows(outcomes: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
     batch = checkpointed(without_copies(outcomes))
     report = IngestReport(batch_id=batch_id)
     # The count is a proven bound on the batch's ids for the stored-id check.
-    report.messages, report.touched_dates = batch_summary(batch)
+    report.messages, report.accepted, report.touched_dates = batch_summary(batch)
     if lookup is None:
         stored = pipeline.bronze.ids(spark)
     else:
@@ -176,12 +176,13 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
 
 def run_refresh(spark: SparkSession, bronze: BronzeTable, silver: SilverTable, log_root: BatchTable | None,
                 dates: list[dt.date] | None = None, clock: dt.datetime | None = None,
-                batch_id: int = 0) -> int:
+                batch_id: int = 0, log_batch: int | None = None) -> int:
     """Refresh silver (all dates, or the listed ones) and log one refresh record.
 
     The record holds status and duration only, never connection details.  A
     failed refresh is logged with status ``error`` and the error is raised, so
-    the calling job ends with a failure status.
+    the calling job ends with a failure status.  A repeated refresh adds another
+    record, unless ``log_batch`` names a log partition of its own, which it replaces.
     """
     clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     started = time.monotonic()
@@ -191,14 +192,18 @@ def run_refresh(spark: SparkSession, bronze: BronzeTable, silver: SilverTable, l
         if log_root is not None:
             record = refresh_log_record(spark, clock, "error", (time.monotonic() - started) * 1000.0, None,
                                         type(err).__name__)
-            _write_refresh_log(log_root, record, batch_id)
+            _write_refresh_log(log_root, record, batch_id, log_batch)
         raise
     if log_root is not None:
         record = refresh_log_record(spark, clock, "ok", (time.monotonic() - started) * 1000.0, rows, None)
-        _write_refresh_log(log_root, record, batch_id)
+        _write_refresh_log(log_root, record, batch_id, log_batch)
     return rows
 
 
-def _write_refresh_log(logs: BatchTable, record: DataFrame, batch_id: int) -> None:
-    """Add the record to the log table of the ingest; every run keeps its own."""
-    logs.append(record.select(F.lit("refresh").alias("source"), F.lit(str(batch_id)).alias("source_ref"), *LOG_COLUMNS))
+def _write_refresh_log(logs: BatchTable, record: DataFrame, batch_id: int, log_batch: int | None) -> None:
+    """Write the record to the log table of the ingest."""
+    record = record.select(F.lit("refresh").alias("source"), F.lit(str(batch_id)).alias("source_ref"), *LOG_COLUMNS)
+    if log_batch is None:
+        logs.append(record)
+    else:
+        logs.write_batch(record, log_batch)
