@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.operators.positions import number_rows
+from tradelake.plans.common import checkpointed
+
 EVENTS_PAGE_MAX = 100
 METRICS_PAGE_MAX = 200
 ROLLUPS_PAGE_MAX = 200
@@ -98,11 +101,7 @@ def _escape_label(name):
 
 
 def gauge_lines(latest: DataFrame, family: str = DEFAULT_GAUGE_FAMILY) -> DataFrame:
-    """Gauge exposition text, one row per line, for the latest metric values.
-
-    The text is a single scrape document with one line per metric name, so it
-    is numbered in one ordered window over the (small) set of names.
-    """
+    """Gauge exposition text, one row per line in the order of the metric names."""
     spark = latest.sparkSession
     header = spark.createDataFrame(
         [(1, f"# HELP {family} Latest observed pipeline metric value."), (2, f"# TYPE {family} gauge")],
@@ -115,5 +114,7 @@ def gauge_lines(latest: DataFrame, family: str = DEFAULT_GAUGE_FAMILY) -> DataFr
             F.col("metric_value").cast("string"),
         ).alias("line"),
     )
-    body = body.withColumn("line_no", (F.row_number().over(Window.orderBy("metric_name")) + F.lit(2)).cast("bigint"))
-    return header.unionByName(body.select("line_no", "line"))
+    # The first six bytes of a name, as a number, deal the names into ranges.
+    start = F.rpad(F.hex(F.substring(F.encode("metric_name", "UTF-8"), 1, 6)), 12, "0")
+    body = number_rows(checkpointed(body), [F.col("metric_name")], F.conv(start, 16, 10).cast("bigint"), name="line_no")
+    return header.unionByName(body.select((F.col("line_no") + 2).alias("line_no"), "line"))

@@ -12,10 +12,13 @@ that does not fit ``decimal(18,8)`` fails the job, as the stored column would.
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.times import iso_week_monday, utc_date, utc_minute
+from tradelake.functions.times import floor_to_period, iso_week_monday, utc_date, utc_minute
 
 SILVER_COLUMNS = (
     "symbol", "window_start", "event_count", "avg_price", "total_quantity",
@@ -86,3 +89,42 @@ def upsert_aggregates(existing: DataFrame, fresh: DataFrame, keys=("symbol", "wi
     """Fresh rows replace every measure of matching keys; other keys stay; nothing is deleted."""
     kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
     return kept.unionByName(fresh.select(*existing.columns))
+
+
+CANDLE_INTERVALS = ("1 minute", "5 minutes", "1 hour", "1 day")
+_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}
+
+
+def interval_seconds(interval: str) -> int:
+    """Seconds of an interval such as ``5 minutes``."""
+    found = re.fullmatch(r"([1-9]\d*) (second|minute|hour|day)s?", interval)
+    if not found:
+        raise ValueError(f"not a number of seconds, minutes, hours or days: {interval!r}")
+    return int(found[1]) * _SECONDS[found[2]]
+
+
+def price_candles(events: DataFrame, intervals: tuple[str, ...] = CANDLE_INTERVALS) -> DataFrame:
+    """Open, high, low and close price, volume and volume-weighted price per interval, symbol and period.
+
+    Events are first reduced to candles of the longest period that divides all intervals; only these
+    are repeated for each interval and merged, so the events are shuffled once however many there are.
+    """
+    unit = math.gcd(*map(interval_seconds, intervals))
+    trade = F.struct("event_timestamp", "event_id", "price")
+    small = events.groupBy("symbol", floor_to_period(F.col("event_timestamp"), unit).alias("start")).agg(
+        F.count(F.lit(1)).alias("trades"), F.min(trade).alias("first"), F.max(trade).alias("last"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.sum("quantity").alias("volume"),
+        F.sum(F.col("price") * F.col("quantity")).alias("value"),
+    )
+    periods = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("candle_interval"), floor_to_period(F.col("start"), interval_seconds(name)).alias("period_start")) for name in intervals
+    ]))
+    merged = small.withColumn("_period", periods).groupBy("_period.candle_interval", "symbol", "_period.period_start").agg(
+        F.sum("trades").alias("trades"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.max("high").alias("high_price"), F.min("low").alias("low_price"), F.sum("volume").alias("volume"), F.sum("value").alias("value"),
+    )
+    vwap = F.col("value").cast("double") / F.nullif(F.col("volume").cast("double"), F.lit(0.0))
+    return merged.select(
+        "candle_interval", "symbol", "period_start", "trades", F.col("first.price").alias("open_price"), "high_price", "low_price",
+        F.col("last.price").alias("close_price"), F.col("volume").cast("decimal(28,8)").alias("volume"), vwap.alias("vwap"),
+    )

@@ -57,6 +57,22 @@ class SilverTable:
             return spark.createDataFrame([], SILVER).select(*SILVER_COLUMNS)
         return spark.read.schema(SILVER + ", window_date date").parquet(self.root).select(*SILVER_COLUMNS)
 
+    def newest(self, spark: SparkSession, rows: int) -> DataFrame:
+        """The newest date partitions that hold at least ``rows`` rollups together; older ones are not read.
+
+        The counts per date come from the files' footers, one per calendar day.
+        """
+        if not path_exists(spark, self.root):
+            return self.read(spark)
+        table = spark.read.schema(SILVER + ", window_date date").parquet(self.root)
+        dates, held = [], 0
+        for row in sorted(table.groupBy("window_date").count().collect(), reverse=True):
+            if held >= rows:
+                break
+            dates.append(row["window_date"])
+            held += row["count"]
+        return table.filter(F.col("window_date").isin(dates)).select(*SILVER_COLUMNS)
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table; returns the rows written."""
         return _write_counted(

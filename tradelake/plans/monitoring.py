@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.operators import logs as L
 from tradelake.operators import monitoring as M
+from tradelake.operators import summaries as S
 from tradelake.operators.outcomes import push_outcomes, trade_outcomes, without_copies
 from tradelake.operators.tracing import trace_events
 from tradelake.plans.common import tables
+from tradelake.session import new_run_folder
 
 # Default selection of the log filter job: the push worker's successful
 # records of the 1000-event load tests in the first week of March 2026.
@@ -78,3 +81,11 @@ def inactivity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_success_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.refresh_success_rate_daily(_logs(spark, tables_dir))
+
+
+def maintain_latency_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write hourly summaries of the worker logs, and answer days and weeks from them alone."""
+    summaries = S.LatencySummaries(new_run_folder(spark, "latency-summaries"))
+    summaries.update(spark, tables(spark, tables_dir)("worker_logs"))
+    spans = summaries.read(spark).withColumn("_span", S.day_and_week_spans())
+    return S.merged(spans, F.col("_span.span"), F.col("_span.span_start"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators import reads as Q
 from tradelake.operators.rollups import minute_aggregates
+from tradelake.operators.silver import SilverTable
 from tradelake.plans.common import clock_column, run_clock, tables
 
 
@@ -28,6 +29,11 @@ def recent_minute_rollups(spark: SparkSession, tables_dir: str, limit: int = 200
     return Q.recent_minute_rollups(silver, limit)
 
 
+def stored_minute_rollups(spark: SparkSession, silver: SilverTable, limit: int = 200) -> DataFrame:
+    """The same page from a stored silver table, of which only the newest dates are read."""
+    return Q.recent_minute_rollups(silver.newest(spark, Q.clamp(limit, 1, Q.ROLLUPS_PAGE_MAX)), limit)
+
+
 def latest_metric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return Q.latest_metric_values(t("pipeline_metrics"))

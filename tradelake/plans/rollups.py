@@ -68,7 +68,7 @@ def daily_symbol_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     out = new_run_folder(spark, "gold-daily")
     R.daily_rollups(t("stored_events")).write.mode("overwrite").partitionBy("day").parquet(out)
-    return spark.read.parquet(out).select("day", "symbol", *R.MEASURES)
+    return _read_gold(spark, out, "day")
 
 
 def weekly_symbol_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,4 +76,20 @@ def weekly_symbol_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     out = new_run_folder(spark, "gold-weekly")
     R.weekly_rollups(t("stored_events")).write.mode("overwrite").partitionBy("week_start").parquet(out)
-    return spark.read.parquet(out).select("week_start", "symbol", *R.MEASURES)
+    return _read_gold(spark, out, "week_start")
+
+
+def _read_gold(spark: SparkSession, path: str, day: str) -> DataFrame:
+    """A gold table by its own schema, which a table without rows does not show."""
+    schema = ("symbol string, event_count bigint, avg_price decimal(18,8), total_quantity decimal(18,8), "
+              f"first_event_timestamp timestamp, last_event_timestamp timestamp, {day} date")
+    return spark.read.schema(schema).parquet(path).select(day, "symbol", *R.MEASURES)
+
+
+def build_price_candles(spark: SparkSession, tables_dir: str, intervals: tuple[str, ...] = R.CANDLE_INTERVALS) -> DataFrame:
+    """Gold price candles per symbol at several intervals, written partitioned by interval and read back."""
+    t = tables(spark, tables_dir)
+    out = new_run_folder(spark, "gold-candles")
+    candles = R.price_candles(t("stored_events"), intervals)
+    candles.write.partitionBy("candle_interval").parquet(out)
+    return spark.read.schema(candles.schema).parquet(out).select(candles.columns)

@@ -34,6 +34,7 @@ LOAD_RUNS = (
 )
 BATCH_LINES = "path string, line_no bigint, line string"
 EVENT_EMBEDDINGS = "id bigint, event_id string, content string, embedding array<float>, created_at timestamp"
+EVENT_TEXT_MODEL = "token string, vector array<float>"
 DEAD_LETTERS = (
     "source string, source_ref string, received_at timestamp, stage string, payload binary, reason string"
 )
@@ -47,6 +48,7 @@ SCHEMAS = {
     "load_runs": LOAD_RUNS,
     "batch_lines": BATCH_LINES,
     "event_embeddings": EVENT_EMBEDDINGS,
+    "event_text_model": EVENT_TEXT_MODEL,
 }
 
 
