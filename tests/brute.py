@@ -15,7 +15,8 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 UTC = dt.timezone.utc
 _MISSING = object()
 _Q8 = Decimal("0.00000001")
-_ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?([Zz]|[+-]\d{2}:?\d{2})?)?$")
+# Digits beyond the sixth of a fraction are cut off.
+_ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(?:(?<=\.\d{6})\d+)?([Zz]|[+-]\d{2}:?\d{2})?)?$")
 _DEC = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
@@ -50,6 +51,8 @@ def _epoch(n: int):
 def _timestamp(v):
     if isinstance(v, bool) or v is None:
         return None
+    if isinstance(v, float) and v.is_integer():
+        v = int(v)  # 7.0 is an integer, too: JSON has one kind of number
     if isinstance(v, int):
         return _epoch(v)
     if not isinstance(v, str):

@@ -1,10 +1,11 @@
-"""The trade contract: hand-written cases and a brute-force comparison on real tables."""
+"""The trade contract against its plain version, on messages around its limits and on whole tables."""
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import json
-from decimal import Decimal
+import random
 
 import pandas as pd
 import pytest
@@ -13,90 +14,45 @@ import brute
 from tradelake.operators.envelopes import push_envelopes
 from tradelake.operators.validate import validate_payloads
 
-# A made-up trade.
-BASE = {
-    "event_id": "harbour-7",
-    "event_timestamp": "2026-03-05T11:22:33+00:00",
-    "symbol": "GJBUUSDC",
-    "quantity": "3.25",
-    "price": "18.4",
-    "event_type": "trade",
-    "schema_version": "1.0",
+# Values tried in every field: each JSON type, and texts and numbers on both sides of the contract's limits.
+TRIED = (
+    None, True, False, [], {}, [1], 0, -1, 7, 1.5, 0.0, 10**10, 9999999999, 1_700_000_000, 1_700_000_000_000, "", " ", "x", "é",
+    "0", "-0.5", "+3", ".5", "5.", "1e3", "1E-3", " 2.5 ", "1_000", "0x1", "NaN", "Infinity", "0.000000001", "0.000000005", "0.000000025",
+    "9999999999.99999999", "9999999999.999999996", "10000000000", "1.0", "2.0", "1", "trade", "TRADE", "quote", "now", "1700000000", "2026-02-28", "2026-02-30",
+    "2026-2-3", "2026-05-06T07:08", "2026-05-06T07:08:09", "2026-05-06 07:08:09.123456789Z", "2026-05-06T07:08:09+05:30", "2026-05-06T07:08:09-2359", "2026-05-06T25:00:00Z",
+)
+# Values that pass, from which the other fields of a message are drawn.
+PASSING = {
+    "event_id": ("n-1", " ", "ñ"), "symbol": ("QQQ", "q q"), "price": (3, "0.25", 1e3), "quantity": ("12", 0.5),
+    "event_timestamp": ("2026-04-01", 1_750_000_000, "2026-04-01T10:11:12.5Z"), "schema_version": ("1.0", brute._MISSING), "event_type": ("trade", brute._MISSING),
 }
 
 
-def _event(**changes):
-    e = dict(BASE)
-    for k, v in changes.items():
-        if v is brute._MISSING:
-            e.pop(k, None)
-        else:
-            e[k] = v
-    return json.dumps(e).encode()
-
-
-CASES = [
-    ("base", _event(), "ok"),
-    ("defaults", _event(schema_version=brute._MISSING, event_type=brute._MISSING), "ok"),
-    ("eth", _event(symbol="ETHUSDT"), "ok"),
-    ("price zero", _event(price="0"), "contract"),
-    ("price negative", _event(price="-1"), "contract"),
-    ("quantity zero", _event(quantity="0"), "contract"),
-    ("no id", _event(event_id=brute._MISSING), "contract"),
-    ("version 2", _event(schema_version="2.0"), "contract"),
-    ("not json", b"not-json", "decode"),
-    ("empty", b"", "decode"),
-    ("null body", None, "decode"),
-    ("number price", _event(price=1.5), "ok"),
-    ("exponent price", _event(price="1e3"), "ok"),
-    ("padded price", _event(price=" 1.5 "), "ok"),
-    ("nan price", _event(price="NaN"), "contract"),
-    ("infinity price", _event(price="Infinity"), "contract"),
-    ("bool price", _event(price=True), "contract"),
-    ("null price", _event(price=None), "contract"),
-    ("tiny price", _event(price="0.000000001"), "ok"),
-    ("huge price", _event(price="10000000000"), "storage"),
-    ("numeric id", _event(event_id=1), "contract"),
-    ("empty id", _event(event_id=""), "contract"),
-    ("null type", _event(event_type=None), "contract"),
-    ("space id", _event(event_id=" "), "ok"),
-    ("extra key", _event(venue="X1"), "ok"),
-    ("bare date", _event(event_timestamp="2026-01-01"), "ok"),
-    ("zoneless", _event(event_timestamp="2026-01-01T00:00:00"), "ok"),
-    ("epoch int", _event(event_timestamp=1767225600), "ok"),
-    ("epoch text", _event(event_timestamp="1767225600"), "ok"),
-    ("epoch millis", _event(event_timestamp=1767225600000), "ok"),
-    ("now", _event(event_timestamp="now"), "contract"),
-    ("short date", _event(event_timestamp="2026-1-1"), "contract"),
-    ("array", b"[1, 2]", "decode"),
-    ("trailing text", _event() + b" x", "decode"),
-    ("bad utf8", b'{"symbol": "\xff\xfe"}', "decode"),
-    ("duplicate key keeps last", b'{"event_id": 5, "event_id": "a", "symbol": "S", "price": 1, "quantity": 1, '
-     b'"event_timestamp": 0}', "ok"),
-]
-
-
-def test_contract_cases(spark):
-    rows = [(name, value) for name, value, _ in CASES]
-    df = spark.createDataFrame(rows, "name string, value binary")
-    got = {r["name"]: r for r in validate_payloads(df).collect()}
-    for name, value, expected in CASES:
-        row = got[name]
-        stage = row["stage"] or "ok"
-        assert stage == expected, (name, row["stage"], row["reason"])
-        assert stage == (brute.validate(value)["stage"] or "ok"), name
-
-
-def test_coerced_values(spark):
-    values = [("date", _event(event_timestamp="2026-01-01")), ("millis", _event(event_timestamp=1767225600000)),
-              ("tiny", _event(price="0.000000001")), ("half", _event(price="0.000000025"))]
-    df = spark.createDataFrame(values, "name string, value binary")
-    got = {r["name"]: r for r in validate_payloads(df).collect()}
-    midnight = dt.datetime(2026, 1, 1)
-    assert got["date"]["event_timestamp"] == midnight
-    assert got["millis"]["event_timestamp"] == midnight
-    assert got["tiny"]["price"] == Decimal("0E-8")
-    assert got["half"]["price"] == Decimal("0.00000003")
+def messages_around_the_limits():
+    """Made-up messages: every tried value in every field of a passing message, and several at once."""
+    chance = random.Random(12)
+
+    def message(changes):
+        event = {name: chance.choice(values) for name, values in PASSING.items()} | changes
+        return json.dumps({name: value for name, value in event.items() if value is not brute._MISSING}).encode()
+
+    out = [message({name: value}) for name in PASSING for value in (*TRIED, brute._MISSING)]
+    out += [message({name: chance.choice(TRIED) for name in chance.sample(list(PASSING), 2)}) for _ in range(300)]
+    whole = message({})
+    out += [None, b"", b" ", whole[:-1], whole + whole, whole + b" \n", b"[" + whole + b"]", b'"' + whole.replace(b'"', b"'") + b'"', b"\xfe" + whole, b"null", b"17"]
+    # Of a repeated key, the last value counts.
+    return [*out, whole[:-1] + b', "symbol": 1}', whole[:-1] + b', "symbol": "Z", "price": 2}']
+
+
+def test_verdicts_around_the_limits(spark):
+    values = messages_around_the_limits()
+    found = validate_payloads(spark.createDataFrame(list(enumerate(values)), "n int, value binary")).orderBy("n").collect()
+    stages = set()
+    for row, value in zip(found, values, strict=True):
+        want = brute.validate(value)
+        assert {name: row[name] for name in want} == want, value
+        stages.add(row["stage"])
+    assert stages == {None, "decode", "contract", "storage"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -123,29 +79,20 @@ def test_matches_brute_force_on_messages(spark, scale):
     assert (pd.to_datetime(ok["event_timestamp"]) == pd.to_datetime(ok["event_timestamp_want"])).all()
 
 
-@pytest.mark.parametrize(
-    "body,error",
-    [
-        ('{"message": {"data": "eyJhIjoxfQ==", "messageId": "1"}}', None),
-        ('{"subscription": "s"}', "missing_message"),
-        ('{"message": {"messageId": "1"}}', "missing_data"),
-        ('{"message": {"data": "tide*table="}}', "invalid_base64"),
-        ('{"message": {"data": "YQ"}}', "invalid_base64"),
-        ('{"message": {"data": "Y Q=="}}', "invalid_base64"),
-        ('{"message": {"data": ""}}', None),
-        ('{"message": {"data": 5}}', "invalid_base64"),
-        ('{"message": "text"}', "missing_message"),
-        ("[1]", "missing_message"),
-        ("not json", "invalid_json"),
-    ],
-)
-def test_envelopes(spark, body, error):
-    df = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), body)], "request_id bigint, received_at timestamp, body string")
-    row = push_envelopes(df).first()
-    assert row["envelope_error"] == error
-    assert brute.unwrap(body)[1] == error
-    if error is None:
-        assert bytes(row["data_bytes"]) == brute.unwrap(body)[0]
+def test_envelopes(spark):
+    chance, bodies = random.Random(13), ["", "{", "3", "[{}]", "{}", '{"message": null}', '{"message": []}', '{"message": {}}', '{"message": {"data": null}}', '{"message": {"data": {}}}']
+    for size in range(40):
+        data = base64.b64encode(chance.randbytes(size)).decode()
+        at = chance.randrange(len(data) + 1)
+        for text in (data, data.rstrip("="), data[:at] + chance.choice("*-_ \n=") + data[at:], data[:at] + data[at + 1 :]):
+            bodies.append(json.dumps({"message": {"data": text}}))
+    df = spark.createDataFrame([(n, dt.datetime(2026, 1, 1), body) for n, body in enumerate(bodies)], "request_id bigint, received_at timestamp, body string")
+    errors = set()
+    for row, body in zip(push_envelopes(df).orderBy("request_id").collect(), bodies, strict=True):
+        data, error = brute.unwrap(body)
+        assert (row["envelope_error"], row["data_bytes"] and bytes(row["data_bytes"])) == (error, data), body
+        errors.add(error)
+    assert errors == {None, "invalid_json", "missing_message", "missing_data", "invalid_base64"}
 
 
 def test_encode_round_trip(spark, small_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators import audit as AU
 from tradelake.operators.logs import PUSH_SERVICE, distinct_records
-from tradelake.plans.common import tables
+from tradelake.plans.common import checkpointed, tables
 
 
 def number_nonblank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +40,7 @@ def duplicate_run_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One audit report per load-test run."""
     runs, parsed = _audited(tables(spark, tables_dir))
+    parsed = checkpointed(parsed)  # for the findings and for the counts
     return AU.audit_reports(runs, parsed, AU.line_findings(parsed))
 
 
