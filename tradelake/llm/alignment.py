@@ -90,8 +90,9 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.pieces.is_byte(n) else name.replace("▁", " ").encode() for n, name in enumerate(names)
         ]
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in held], np.int64) for held in (self.bytes_a, self.bytes_b))
-        self.digits = id_digits(max(len(self.bytes_a), len(self.bytes_b)))
-        self.widths = (self.digits > 0).sum(axis=1)
+        self.ids = max(len(self.bytes_a), len(self.bytes_b))
+        self.written = np.concatenate([written_ids(self.ids, mark) for mark in ",|;"])
+        self.widths = np.char.str_len(np.arange(self.ids).astype("S")) + 1
 
     def tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both sides for each text; none if a side does not give back the text's bytes after a space."""
@@ -139,23 +140,22 @@ class Aligner:
         group_a, group_b = (np.searchsorted(common, np.arange(len(ids))) for common, ids in ((common_a, a), (common_b, b)))
         before_a, before_b = np.concatenate([[0], common_a + 1]), np.concatenate([[0], common_b + 1])
         at_a, at_b = np.arange(len(a)) + before_b[group_a], np.arange(len(b)) + before_a[group_b + 1]
-        written = np.empty((len(a) + len(b), self.digits.shape[1]), np.uint8)
-        written[at_a], written[at_b] = self.digits[a], self.digits[b]
-        size = np.empty(len(written), np.int64)
-        size[at_a], size[at_b] = self.widths[a], self.widths[b]
-        mark = np.full(len(written), ord(","), np.uint8)
-        mark[at_a[common_a]], mark[at_b[common_b]] = ord("|"), ord(";")
-        written[np.arange(len(written)), size] = mark
-        ends = np.concatenate([[0], (size + 1).cumsum()])[np.concatenate([[0], counts.sum(axis=1).cumsum()])]
-        text = written[written > 0].tobytes()
+        mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        mark_a[common_a], mark_b[common_b] = self.ids, 2 * self.ids
+        written = np.empty(len(a) + len(b), np.uint64)
+        written[at_a], written[at_b] = self.written[a + mark_a], self.written[b + mark_b]
+        letters = written.view(np.uint8)
+        text = letters[letters > 0].tobytes()
+        edges = np.concatenate([[[0, 0]], counts.cumsum(axis=0)]).T
+        ends = sum(np.concatenate([[0], self.widths[ids].cumsum()])[edge] for ids, edge in zip((a, b), edges, strict=True))
         return [hashlib.sha256(text[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
 
 
-def id_digits(count: int) -> np.ndarray:
-    """Decimal digits of 0 to ``count`` - 1 as ASCII, one row for each, padded by zero bytes; the last column is free."""
-    texts = np.arange(count).astype("S")
-    width = texts.dtype.itemsize
-    return np.concatenate([texts.view(np.uint8).reshape(count, width), np.zeros((count, 1), np.uint8)], axis=1)
+def written_ids(count: int, mark: str) -> np.ndarray:
+    """The decimal digits of 0 to ``count`` - 1, each followed by ``mark``, as the bytes of one 64-bit value padded by zeros."""
+    if count > 10**7:
+        raise ValueError("ids of more than seven digits are not supported")
+    return np.char.add(np.arange(count).astype("S"), mark.encode()).astype("S8").view(np.uint64)
 
 
 @lru_cache(maxsize=1)
