@@ -48,27 +48,47 @@ def _fits_or_fail(total: Column, what: str) -> Column:
     ).otherwise(total.cast("decimal(18,8)"))
 
 
-def rollup(events: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
-    """Count, exact mean price, total quantity and first/last time per (symbol, bucket)."""
+STATE_MEASURES = "event_count bigint, sum_units decimal(38,0), sum_quantity decimal(38,8), first_event_timestamp timestamp, last_event_timestamp timestamp"
+
+
+def rollup_states(events: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
+    """Count, exact sums and first/last time per (symbol, bucket): states that add up over disjoint sets of events."""
     units = (F.col("price") * F.lit(_UNITS)).cast("decimal(38,0)")
-    agg = events.groupBy(F.col("symbol"), bucket.alias(bucket_name)).agg(
+    return events.groupBy(F.col("symbol"), bucket.alias(bucket_name)).agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.sum(units).alias("_sum_units"),
-        F.sum(F.col("quantity")).alias("_sum_quantity"),
+        F.sum(units).alias("sum_units"),
+        F.sum(F.col("quantity")).cast("decimal(38,8)").alias("sum_quantity"),
         F.min("event_timestamp").alias("first_event_timestamp"),
         F.max("event_timestamp").alias("last_event_timestamp"),
     )
-    return agg.select(
+
+
+def merged_states(states: DataFrame, bucket_name: str) -> DataFrame:
+    """One state per (symbol, bucket) from the states of several sets of events."""
+    return states.groupBy("symbol", bucket_name).agg(
+        F.sum("event_count").alias("event_count"), F.sum("sum_units").alias("sum_units"), F.sum("sum_quantity").alias("sum_quantity"),
+        F.min("first_event_timestamp").alias("first_event_timestamp"), F.max("last_event_timestamp").alias("last_event_timestamp"),
+    )
+
+
+def finished(states: DataFrame, bucket_name: str) -> DataFrame:
+    """Measures of states: count, exact mean price, total quantity and first/last time."""
+    return states.select(
         "symbol",
         bucket_name,
         "event_count",
-        exact_mean("_sum_units", "event_count").alias("avg_price"),
-        _fits_or_fail(F.col("_sum_quantity"), "total_quantity").alias("total_quantity"),
+        exact_mean("sum_units", "event_count").alias("avg_price"),
+        _fits_or_fail(F.col("sum_quantity"), "total_quantity").alias("total_quantity"),
         "first_event_timestamp",
         "last_event_timestamp",
     )
 
 
+def rollup(events: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
+    """Count, exact mean price, total quantity and first/last time per (symbol, bucket)."""
+    return finished(rollup_states(events, bucket, bucket_name), bucket_name)
+
+
 def minute_aggregates(bronze: DataFrame, updated_at: Column) -> DataFrame:
     """Silver rows: one per symbol and UTC minute with at least one event."""
     r = rollup(bronze, utc_minute(F.col("event_timestamp")), "window_start")

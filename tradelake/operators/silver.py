@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.times import utc_date
 from tradelake.operators.bronze import BRONZE_COLUMNS, BronzeTable
+from tradelake.operators.rollup_states import RollupStates
 from tradelake.operators.rollups import SILVER_COLUMNS, minute_aggregates
 from tradelake.session import path_exists
 from tradelake.sources.tables import BRONZE, SILVER
@@ -92,8 +93,8 @@ class SilverTable:
 
 
 def refresh_silver(spark: SparkSession, bronze: BronzeTable, silver: SilverTable, updated_at: Column,
-                   dates: list[dt.date] | None = None) -> int:
-    """Recompute silver from bronze; all dates when ``dates`` is None.
+                   dates: list[dt.date] | None = None, states: RollupStates | None = None) -> int:
+    """Recompute silver from bronze, or from ``states`` if given; all dates when ``dates`` is None.
 
     With ``dates``, only those window dates are recomputed and rewritten.
     Dynamic overwrite replaces the dates that have fresh rows; a listed date
@@ -101,8 +102,8 @@ def refresh_silver(spark: SparkSession, bronze: BronzeTable, silver: SilverTable
     rows always still has events).
     """
     if dates is None:
-        return silver.overwrite(minute_aggregates(bronze.read(spark), updated_at))
+        return silver.overwrite(states.rollups(spark, updated_at) if states else minute_aggregates(bronze.read(spark), updated_at))
     if not dates:
         return 0
-    fresh = minute_aggregates(bronze_for_dates(spark, bronze, dates), updated_at)
+    fresh = states.rollups(spark, updated_at, dates) if states else minute_aggregates(bronze_for_dates(spark, bronze, dates), updated_at)
     return silver.overwrite_dates(fresh)

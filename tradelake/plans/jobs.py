@@ -34,6 +34,7 @@ from tradelake.operators.logs import (
 )
 from tradelake.operators.metrics import consumer_samples, number_messages
 from tradelake.operators.outcomes import PUSH_SOURCE, TRADE_SOURCE, without_copies
+from tradelake.operators.rollup_states import RollupStates
 from tradelake.operators.silver import SilverTable, refresh_silver, _write_counted
 from tradelake.plans.common import checkpointed, clock_column
 from tradelake.sources.sinks import BatchTable
@@ -132,10 +133,11 @@ def reached_counts(spark: SparkSession, metrics: BatchTable, batch_id: int) -> D
 def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, batch_id: int,
                  clock: dt.datetime, start: DataFrame | None = None,
                  refresh: bool = False, write_side_tables: bool = True,
-                 lookup: EventIdLookup | None = None) -> IngestReport:
+                 lookup: EventIdLookup | None = None, states: RollupStates | None = None) -> IngestReport:
     """Store one batch of outcomes; see the module doc for the write order.
 
-    With ``lookup``, stored ids are found in it, and it covers the new rows afterwards.
+    With ``lookup``, stored ids are found in it, and it covers the new rows afterwards.  With
+    ``states``, the new rows are added to the rollup states, from which a refresh then reads.
     """
     started = time.monotonic()
     now = clock_column(clock)
@@ -151,6 +153,9 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
         lookup.update(spark, pipeline.bronze)
         stored = lookup.find(spark, batch.filter(F.col("status") == "ok"))
     rows = new_bronze_rows(batch, stored, now, batch_rows=report.messages)
+    if states is not None:
+        rows = checkpointed(rows)
+        states.add(rows, batch_id)
     report.new_rows = _write_counted(rows, pipeline.bronze.append)
     if lookup is not None:
         lookup.update(spark, pipeline.bronze)
@@ -170,13 +175,13 @@ def ingest_batch(spark: SparkSession, outcomes: DataFrame, pipeline: Pipeline, b
         pipeline.logs.write_batch(logs.select("source", "source_ref", *LOG_COLUMNS), batch_id)
     if refresh and report.touched_dates:
         report.silver_rows = run_refresh(spark, pipeline.bronze, pipeline.silver, pipeline.logs,
-                                         dates=report.touched_dates, clock=clock, batch_id=batch_id)
+                                         dates=report.touched_dates, clock=clock, batch_id=batch_id, states=states)
     return report
 
 
 def run_refresh(spark: SparkSession, bronze: BronzeTable, silver: SilverTable, log_root: BatchTable | None,
                 dates: list[dt.date] | None = None, clock: dt.datetime | None = None,
-                batch_id: int = 0, log_batch: int | None = None) -> int:
+                batch_id: int = 0, log_batch: int | None = None, states: RollupStates | None = None) -> int:
     """Refresh silver (all dates, or the listed ones) and log one refresh record.
 
     The record holds status and duration only, never connection details.  A
@@ -187,7 +192,7 @@ def run_refresh(spark: SparkSession, bronze: BronzeTable, silver: SilverTable, l
     clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     started = time.monotonic()
     try:
-        rows = refresh_silver(spark, bronze, silver, clock_column(clock), dates=dates)
+        rows = refresh_silver(spark, bronze, silver, clock_column(clock), dates=dates, states=states)
     except Exception as err:
         if log_root is not None:
             record = refresh_log_record(spark, clock, "error", (time.monotonic() - started) * 1000.0, None,

@@ -16,6 +16,7 @@ from tradelake.functions.times import utc_date
 from tradelake.operators.bronze import BronzeTable
 from tradelake.operators.outcomes import trade_outcomes
 from tradelake.operators.positions import number_rows
+from tradelake.operators.rollup_states import BASE_BATCH, RollupStates
 from tradelake.operators.rollups import minute_aggregates, upsert_aggregates
 from tradelake.operators.silver import SilverTable, bronze_for_dates
 from tradelake.plans.common import checkpointed, clock_column, run_clock, tables
@@ -59,16 +60,19 @@ def refresh_rollups_after_ingest(spark: SparkSession, tables_dir: str) -> DataFr
 def incremental_rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver at T0, ingest at T1, refresh only the touched date partitions.
 
-    Returns the whole silver table with ``refreshed`` marking rows of touched
-    dates (stamped T1); other rows keep their T0 values.
+    Both refreshes merge the stored rollup states, so the events of a touched date are
+    not read again.  Returns the whole silver table with ``refreshed`` marking rows of
+    touched dates (stamped T1); other rows keep their T0 values.
     """
     t = tables(spark, tables_dir)
-    p = _pipeline(spark, tables_dir, "incremental-refresh")
+    folder = new_run_folder(spark, "incremental-refresh")
+    p, states = Pipeline.at(folder, bronze_base=table_path(tables_dir, "stored_events")), RollupStates(f"{folder}/rollup_states")
+    states.add(p.bronze.read(spark), BASE_BATCH)
     t0 = run_clock(spark)
-    run_refresh(spark, p.bronze, p.silver, p.logs, clock=t0)
+    run_refresh(spark, p.bronze, p.silver, p.logs, clock=t0, states=states)
     t1 = t0 + dt.timedelta(seconds=1)
-    report = ingest_batch(spark, trade_outcomes(t("trade_messages")), p, batch_id=1, clock=t1)
-    run_refresh(spark, p.bronze, p.silver, p.logs, dates=report.touched_dates, clock=t1, batch_id=1)
+    report = ingest_batch(spark, trade_outcomes(t("trade_messages")), p, batch_id=1, clock=t1, states=states)
+    run_refresh(spark, p.bronze, p.silver, p.logs, dates=report.touched_dates, clock=t1, batch_id=1, states=states)
     touched = [F.lit(d) for d in report.touched_dates] or [F.lit(None).cast("date")]
     return p.silver.read(spark).withColumn(
         "refreshed", F.coalesce(utc_date(F.col("window_start")).isin(touched), F.lit(False))
