@@ -172,9 +172,16 @@ class TemplateAutomaton:
             if covered >= COVERED * self.lengths[template]
         ]
         fit = lambda span: (span[3], span[3] / self.lengths[span[0]], -span[0])
+        found.sort(key=lambda span: span[1])
+        beaten = [False] * len(found)
+        for n, span in enumerate(found):  # only spans that start within this one can overlap it from here on
+            for other in range(n + 1, len(found)):
+                if found[other][1] > span[2]:
+                    break
+                beaten[n] |= fit(found[other]) > fit(span)
+                beaten[other] |= fit(span) > fit(found[other])
         return [
-            (self.labels[span[0]], *span[1:3], span[3] / self.lengths[span[0]]) for span in found
-            if not any(other[1] <= span[2] and span[1] <= other[2] and fit(other) > fit(span) for other in found)
+            (self.labels[span[0]], *span[1:3], span[3] / self.lengths[span[0]]) for span, lost in zip(found, beaten, strict=True) if not lost
         ]
 
 
