@@ -11,16 +11,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from tradelake.functions.contract import FIELDS
 from tradelake.operators.embeddings import DIM
+from tradelake.plans.common import checkpointed
 
-# Models of at most this many words (3 KB each) are sent to every executor.
+# Vectors of at most this many words (1.5 KB each) are sent to every executor.
 BROADCAST_WORDS = 50_000
+# Texts are embedded so many at a time.
+BATCH_TEXTS = 1000
 # Similarities are compared after rounding, so that equal vectors tie despite rounding errors.
 RANK_DECIMALS = 9
 
@@ -36,22 +41,51 @@ def event_description() -> Column:
 
 
 def embed_texts(texts: DataFrame, model: DataFrame, key: str, text: str = "content", dim: int = DIM) -> DataFrame:
-    """``key`` and ``embedding`` (floats, length 1) of every row of ``texts``, whose keys are unique.
+    """``texts``, whose values of ``key`` are unique, with the column ``embedding`` (floats, length 1).
 
     ``model`` has one row per word: token (lower-case letters a to z) and vector.  A text
-    without known words, or null, has an embedding of zeros.
+    without known words, or null, has an embedding of zeros.  Vectors are summed where the text
+    is, so that none are shuffled; of a large model that holds for the words used most.
     """
-    words = texts.select(key, F.explode_outer(F.regexp_extract_all(F.lower(text), F.lit("([a-z]+)"), F.lit(1))).alias("token"))
-    vectors = model.select("token", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("_vector"))
-    if vectors.count() <= BROADCAST_WORDS:
-        vectors = F.broadcast(vectors)
-    nothing = array_to_vector(F.array_repeat(F.lit(0.0), dim))
-    summed = words.join(vectors, "token", "left").groupBy(key).agg(
-        vector_to_array(Summarizer.sum(F.coalesce("_vector", nothing))).alias("_sum")
-    )
-    length = F.sqrt(F.aggregate("_sum", F.lit(0.0), lambda total, x: total + x * x))
-    summed = summed.withColumn("_length", length)
-    return summed.select(key, F.transform("_sum", lambda x: F.when(F.col("_length") > 0, x / F.col("_length")).otherwise(0.0).cast("float")).alias("embedding"))
+    texts = texts.withColumn("_words", F.regexp_extract_all(F.lower(text), F.lit("([a-z]+)"), F.lit(1)))
+    model = model.select("token", F.col("vector").cast("array<float>").alias("vector")).filter("token is not null and vector is not null")
+    if model.count() <= BROADCAST_WORDS:
+        texts = texts.withColumn("_others", F.lit(None).cast("array<double>"))
+    else:
+        words = texts.select(key, F.explode("_words").alias("token"))
+        used = words.groupBy("token").count().join(model.select("token").distinct(), "token")
+        common = checkpointed(used.orderBy(F.desc("count"), "token").limit(BROADCAST_WORDS).select("token"))
+        others = model.join(F.broadcast(common), "token", "left_anti").select("token", array_to_vector(F.col("vector").cast("array<double>")).alias("vector"))
+        summed = words.join(others, "token").groupBy(key).agg(vector_to_array(Summarizer.sum(F.col("vector"))).alias("_others"))
+        texts = texts.join(summed, key, "left")
+        model = model.join(F.broadcast(common), "token", "left_semi")
+    known = model.toArrow()
+    vectors = known["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    tokens, place = np.unique(np.array(known["token"].to_pylist(), str), return_inverse=True)
+    shared = np.zeros((len(tokens), dim), np.float32)
+    np.add.at(shared, place, vectors)
+    held = texts.sparkSession.sparkContext.broadcast((pa.array(tokens.tolist(), pa.string()), shared))
+
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, vectors = held.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH_TEXTS):
+                batch = whole.slice(start, BATCH_TEXTS)
+                found, words = np.zeros((batch.num_rows, dim)), batch["_words"]
+                places = pc.fill_null(pc.index_in(words.flatten(), tokens), -1).to_numpy()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy())
+                for n, (begin, end) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+                    own, times = np.unique(places[begin:end], return_counts=True)
+                    found[n] = times[own >= 0] @ vectors[own[own >= 0]].astype(float)
+                others = batch["_others"]
+                found[others.is_valid().to_numpy(zero_copy_only=False)] += others.flatten().to_numpy().reshape(-1, dim)
+                length = np.linalg.norm(found, axis=1, keepdims=True)
+                found = (found / np.where(length > 0, length, 1)).astype(np.float32)
+                ends = pa.array(np.arange(0, found.size + 1, dim, dtype=np.int32))
+                yield pa.record_batch([*batch.columns[:-2], pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], [*batch.schema.names[:-2], "embedding"])
+
+    schema = StructType([*texts.drop("_words", "_others").schema.fields, StructField("embedding", ArrayType(FloatType()))])
+    return texts.select(*schema.names[:-1], "_words", "_others").mapInArrow(embed, schema)
 
 
 def closest_texts(embedded: DataFrame, queries: DataFrame, k: int, key: str = "event_id") -> DataFrame:
