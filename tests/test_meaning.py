@@ -69,3 +69,13 @@ def test_vectors_are_summed_without_a_shuffle(spark, small_dir):
     texts = spark.range(100).selectExpr("id", "concat('trade at ', id) AS content")
     embedded = event_texts.embed_texts(texts, spark.read.parquet(f"{small_dir}/event_text_model.parquet"), "id")
     assert "Exchange" not in embedded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_search_does_not_shuffle_the_events(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = embeddings.semantic_event_search(spark, small_dir, k=2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
