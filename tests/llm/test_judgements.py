@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import prose
+from tradelake.llm import toxicity as T
 from tradelake.llm.licenses import TemplateAutomaton, phrase_places, scan_licenses, text_words
 from tradelake.llm.quality import judge_quality, measure_text
 from tradelake.llm.toxicity import toxicity, train_toxicity
@@ -32,6 +33,20 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert limits == {None: 0.5} and 0 <= model.score(None) <= 1
 
 
+def test_all_labelled_texts_count(spark, monkeypatch):
+    # Invented texts, dealt to many parts; a made-up word stands for an insult, and one text is very long.
+    monkeypatch.setattr(T, "PART_BYTES", 1 << 16)
+    rows = [(n, prose(n, 30) + " zorgul" * (n % 9 == 0), "en", int(n % 9 == 0)) for n in range(12_000)]
+    rows[0] = (0, "calm " * 60_000 + "zorgul", "en", 1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(8)
+    held = T.labelled_features(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert held.count() == 12_000 and held.rdd.getNumPartitions() > 8
+    assert held.agg({"toxic": "sum"}).first()[0] == sum(row[3] for row in rows)
+    model, limits = train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    found = np.array([model.score(text) >= limits["en"] for _, text, _, _ in rows[1:1000]])
+    assert np.mean(found == [bool(row[3]) for row in rows[1:1000]]) > 0.99
+
+
 def test_measures_match_a_plain_count():
     chance = random.Random(3)
     for n in range(200):

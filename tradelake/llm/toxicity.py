@@ -1,36 +1,35 @@
 """Toxicity scores by a small convolutional text classifier.
 
 Words and their first and last letters are hashed to embeddings, filters of several widths run
-over the words, and the strongest answer of each filter in the whole text gives the score. The
-model is trained in numpy on a bounded sample of labelled texts; Spark scores all texts. The
-limit from which a text counts as toxic is set for each language on labelled texts kept out of
-the training.
+over the words, and the strongest answer of each filter in the whole text gives the score. Spark
+trains the model on all labelled texts: each partition goes on from the same model, and the means
+of what they learn are the model of the next round. The limit from which a text counts as toxic is
+set for each language on labelled texts kept out of the training.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tradelake.llm.words import NO_LETTER, part_hashes, word_spans
 from tradelake.plans.common import checkpointed
 
-#: Labelled texts that the model learns from at most, of each class, chosen by a hash of doc_id; words that a text
-#: of the sample has at most (longer texts are not chosen), and that all of them have (fewer texts are taken).
-SAMPLE = 5000
-TEXT_WORDS = 50_000
-SAMPLE_WORDS = 8_000_000
+#: Bytes of labelled texts that a task learns from, about.
+PART_BYTES = 1 << 24
 BUCKETS = 1 << 16  # so that a bucket fits in 16 bits
 SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 BATCH = 32
-#: Batches that the training takes at least, and passes over the sample at least and at most.
+#: Batches that the training takes at least, passes over the texts at least and at most, and rounds that share them.
 STEPS = 1200
 PASSES = (3, 20)
+ROUNDS = 3
 RATE = 0.05
 #: Toxic texts at which the limit of a language lies midway between its own best limit and that of all languages.
 LANGUAGE_TEXTS = 20
@@ -58,47 +57,58 @@ class TextClassifier:
         self.weights = np.full(FILTERS * len(WIDTHS), 0.3, np.float32)
         self.bias = np.float32(-2)
 
-    def answers(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Strongest answer of each filter, the word where it stands, and the words' vectors."""
-        vectors = self.words[features[:, 0]]
-        for k in range(1, features.shape[1]):
-            vectors += self.words[features[:, k]]
-        vectors = np.concatenate([vectors, np.zeros((max(WIDTHS) - 1, SIZE), np.float32)])
-        best, where = [], []
-        for width, weights in self.filters.items():
-            count = max(1, len(vectors) - max(WIDTHS) + 1)
-            found = sum(vectors[k : k + count] @ weights[k] for k in range(width))
-            at = found.argmax(axis=0)
-            best.append(found[at, np.arange(FILTERS)])
-            where.append(at)
-        return np.concatenate(best), np.concatenate(where), vectors
+    def parameters(self) -> np.ndarray:
+        """All parameters in rows of ``SIZE``, first those of the buckets."""
+        dense = [self.floor, self.weights, *self.filters.values(), np.full(SIZE, self.bias)]
+        return np.concatenate([self.words, *[x.reshape(-1, SIZE) for x in dense]])
+
+    def set_parameters(self, rows: np.ndarray) -> None:
+        self.words[:], at = rows[:BUCKETS], BUCKETS
+        for value in (self.floor, self.weights, *self.filters.values()):
+            value[:] = rows[at : at + value.size // SIZE].reshape(value.shape)
+            at += value.size // SIZE
+        self.bias = np.float32(rows[at, 0])
+
+    def vectors(self, features: np.ndarray) -> np.ndarray:
+        return sum(self.words[column] for column in features.T)
+
+    def answers(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest answer of each filter, and the word where it stands; zeros for a text without words."""
+        best, where = np.full(len(self.floor), -np.inf if len(features) else 0, np.float32), np.zeros(len(self.floor), np.int64)
+        for start in range(0, len(features), _CHUNK):
+            count = min(_CHUNK, len(features) - start)
+            vectors = self.vectors(features[start : start + count + max(WIDTHS) - 1])  # pieces overlap by the widest filter
+            vectors = np.concatenate([vectors, np.zeros((max(WIDTHS) - 1, SIZE), np.float32)])
+            for n, weights in enumerate(self.filters.values()):
+                found = sum(vectors[k : k + count] @ weights[k] for k in range(len(weights)))
+                at, own = found.argmax(axis=0), slice(n * FILTERS, (n + 1) * FILTERS)
+                top = found[at, np.arange(FILTERS)]
+                where[own] = np.where(top > best[own], at + start, where[own])
+                best[own] = np.maximum(best[own], top)
+        return best, where
 
     def score(self, text: str | None) -> float:
         """Between 0 and 1; a text without words scores as if no filter answered."""
         return self.score_features(text_features(text))
 
     def score_features(self, features: np.ndarray) -> float:
-        best = np.zeros_like(self.floor)
-        for at in range(0, len(features), _CHUNK):  # pieces overlap by the widest filter
-            found = self.answers(features[at : at + _CHUNK + max(WIDTHS) - 1])[0]
-            best = np.maximum(best, np.maximum(found + self.floor, 0))
+        best = np.maximum(self.answers(features)[0] + self.floor, 0) if len(features) else np.zeros_like(self.floor)
         return float(1 / (1 + np.exp(-np.clip(np.float64(best @ self.weights + self.bias), -30, 30))))
 
-    def train(self, texts: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> None:
-        """Fit to feature rows of texts; the first dimension starts as each bucket's log-odds among the labels."""
-        share = labels.mean()
+    def start_words(self, clean: np.ndarray, toxic: np.ndarray, share: float) -> None:
+        """Begin with each bucket's log-odds, from the clean and toxic texts that hold it and the share of toxic texts."""
         # A bucket counts as seen four times more, at the overall share: rare ones then say little.
-        seen = np.tile([[4 * (1 - share)], [4 * share]], BUCKETS)
-        for features, label in zip(texts, labels, strict=True):
-            seen[int(label), np.unique(features)] += 1
-        odds = np.log(seen[1] / seen[0]) - np.log(share / (1 - share))
+        odds = np.log((toxic + 4 * share) / (clean + 4 * (1 - share))) - np.log(share / (1 - share))
         self.words[:, 0] += np.clip(odds, -1, 4) / 4
         for weights in self.filters.values():
             weights[0, 0] = np.abs(weights[0, 0]) + 0.5
+
+    def train(self, texts: list[np.ndarray], labels: np.ndarray, passes: int, rate: float = RATE, seed: int = 5) -> None:
+        """Fit to feature rows of texts, going on from the present parameters."""
         chance = np.random.default_rng(seed)
         dense = [self.floor, self.weights, *self.filters.values()]
         past, past_words, past_bias = [np.full_like(x, 1e-3) for x in dense], np.full(BUCKETS, 1e-3, np.float32), 1e-3
-        for _ in range(min(PASSES[1], max(PASSES[0], STEPS * BATCH // len(texts)))):
+        for _ in range(passes):
             order = chance.permutation(len(texts))
             for start in range(0, len(order), BATCH):
                 steps, bias_step = [np.zeros_like(x) for x in dense], 0.0
@@ -106,7 +116,7 @@ class TextClassifier:
                 for i in order[start : start + BATCH]:
                     if not len(texts[i]):
                         continue
-                    found, where, vectors = self.answers(texts[i])
+                    found, where = self.answers(texts[i])
                     active = np.maximum(found + self.floor, 0)
                     error = 1 / (1 + np.exp(-np.clip(active @ self.weights + self.bias, -30, 30))) - labels[i]
                     back = error * self.weights * (active > 0)
@@ -117,68 +127,118 @@ class TextClassifier:
                         own = slice(n * FILTERS, (n + 1) * FILTERS)
                         for k in range(width):
                             at = where[own] + k
-                            steps[2 + n][k] += vectors[at].T * back[own]
-                            real = (at < len(texts[i])) & (back[own] != 0)
+                            inside = at < len(texts[i])
+                            vectors = self.vectors(texts[i][np.where(inside, at, 0)]) * inside[:, None]
+                            steps[2 + n][k] += vectors.T * back[own]
+                            real = inside & (back[own] != 0)
                             change = (weights[k] * back[own]).T[real]
                             for column in texts[i][at[real]].T:
                                 rows.append(column)
                                 changes.append(change)
                 for value, step, sums in zip(dense, steps, past, strict=True):
                     sums += step**2
-                    value -= RATE * step / np.sqrt(sums)
+                    value -= rate * step / np.sqrt(sums)
                 past_bias += bias_step**2
-                self.bias -= np.float32(RATE * bias_step / past_bias**0.5)
+                self.bias -= np.float32(rate * bias_step / past_bias**0.5)
                 if rows:
                     at, change = np.concatenate(rows), np.concatenate(changes)
                     own, place = np.unique(at, return_inverse=True)
                     total = np.zeros((len(own), SIZE), np.float32)
                     np.add.at(total, place, change)
                     past_words[own] += (total**2).mean(axis=1)
-                    self.words[own] -= RATE * total / np.sqrt(past_words[own])[:, None]
+                    self.words[own] -= rate * total / np.sqrt(past_words[own])[:, None]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier, dict[str | None, float]]:
     """A classifier learned from documents (doc_id, text, lang) with ``labels`` (doc_id, toxic), and limits by language.
 
-    At most ``SAMPLE`` texts of each class are taken, a fifth of them to set the limits; the key
+    All labelled texts count: four fifths train the classifier, the others set the limits; the key
     None has the limit of other languages. Null labels are ignored; without both classes the
     classifier stays as it starts.
     """
-    labelled = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), "toxic").dropDuplicates(["doc_id"])
-    shares = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    rows = labelled_features(docs, labelled)
-    model, features = TextClassifier(), [np.frombuffer(held, np.uint16).reshape(-1, 4) for held in rows.pop("features")]
-    target, kept_out = rows["toxic"].to_numpy(np.float32), np.arange(len(rows)) % 5 == 4
-    if 0 < target[~kept_out].sum() < (~kept_out).sum():
-        model.train([x for x, out in zip(features, kept_out, strict=True) if not out], target[~kept_out])
-        # The sample has more toxic texts than the whole: lower all scores by the difference in odds.
-        sampled = target.mean()
-        model.bias += np.float32(np.log(shares / (1 - shares)) - np.log(sampled / (1 - sampled)))
-    return model, language_limits(rows[kept_out].assign(score=[model.score_features(features[n]) for n in np.flatnonzero(kept_out)]))
-
-
-def labelled_features(docs: DataFrame, labelled: DataFrame) -> pd.DataFrame:
-    """A bounded sample of labelled documents: doc_id, lang, toxic and the words' buckets, 16 bits each."""
-    chosen = None
-    for label in (0, 1):
-        part = labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-        chosen = part if chosen is None else chosen.unionByName(part)
+    rows, model = labelled_features(docs, labels), TextClassifier()
+    learned = rows.where("not kept_out")
+    texts, toxic = learned.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if 0 < toxic < texts:
+        seen = learned.mapInArrow(bucket_texts, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean"), F.sum("toxic"))
+        counts = np.zeros((2, BUCKETS))
+        found = seen.toPandas().to_numpy()  # a row per bucket at most
+        counts[:, found[:, 0]] = found[:, 1:].T
+        model.start_words(*counts, toxic / texts)
+        passes = min(PASSES[1], max(PASSES[0], STEPS * BATCH // texts))
+        for number in range(ROUNDS):
+            train_round(learned, model, -(-passes // ROUNDS), RATE / (number + 1))
+    return model, language_limits(rows.where("kept_out"), model)
+
+
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents, dealt by doc_id: lang, toxic, kept_out of the training, and the words' buckets of 16 bits."""
 
     @F.pandas_udf("binary")
     def buckets(text: pd.Series) -> pd.Series:
         return text.map(lambda x: text_features(x).tobytes())
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string")).join(F.broadcast(chosen), "doc_id")
-    rows = rows.dropDuplicates(["doc_id"]).withColumn("features", buckets("text")).withColumn("words", F.octet_length("features") / 8)
-    # One window over the whole sample: it holds 2 * SAMPLE rows at most.
-    taken = F.sum("words").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = checkpointed(rows.where(F.col("words") <= TEXT_WORDS).drop("text"))
-    kept = rows.select("doc_id", taken.alias("taken")).where(F.col("taken") <= SAMPLE_WORDS).select("doc_id")
-    return rows.join(F.broadcast(kept), "doc_id").drop("words").toPandas().sort_values("doc_id", ignore_index=True)
+    labelled = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).dropDuplicates(["doc_id"])
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string")).join(labelled, "doc_id")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.repartition(1 + size // PART_BYTES, "doc_id").sortWithinPartitions("doc_id", "text")
+    return checkpointed(dealt.select("lang", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4).alias("kept_out"), buckets("text").alias("features")))
+
+
+def held_features(features: bytes) -> np.ndarray:
+    return np.frombuffer(features, np.uint16).reshape(-1, 4)
+
+
+def bucket_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clean and toxic texts that hold each bucket."""
+    seen = np.zeros((2, BUCKETS), np.int64)
+    for batch in batches:
+        for features, label in zip(batch["features"], batch["toxic"].to_pylist(), strict=True):
+            seen[label, np.unique(held_features(features.as_buffer()))] += 1
+    held = np.flatnonzero(seen.any(axis=0))
+    yield pa.record_batch({"bucket": held, "clean": seen[0, held], "toxic": seen[1, held]})
+
+
+def train_round(learned: DataFrame, model: TextClassifier, passes: int, rate: float) -> None:
+    """Every partition trains a copy of the model; a parameter becomes the mean of the copies that changed it."""
+    shared = learned.sparkSession.sparkContext.broadcast(model)  # of fixed size: 2 MB
+    names = [f"value{k}" for k in range(SIZE)]
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += [held_features(features.as_buffer()) for features in batch["features"]]
+            labels += batch["toxic"].to_pylist()
+        if texts:
+            own = deepcopy(shared.value)
+            own.train(texts, np.array(labels, np.float32), passes, rate)
+            values = own.parameters()
+            changed = np.flatnonzero((values != shared.value.parameters()).any(axis=1))
+            yield pa.record_batch([pa.array(changed), *[pa.array(column) for column in values[changed].T.astype(float)]], ["place", *names])
+
+    copies = learned.mapInArrow(trained, "place long, " + ", ".join(f"{name} double" for name in names))
+    means = copies.groupBy("place").agg(*[F.avg(name).alias(name) for name in names]).toPandas()  # as many rows as the model has
+    values = model.parameters()
+    values[means["place"].to_numpy()] = means[names].to_numpy()
+    model.set_parameters(values)
+
+
+def language_limits(kept_out: DataFrame, model: TextClassifier) -> dict[str | None, float]:
+    """Limits for texts (lang, toxic, features) by language, drawn to that of all (key None) where toxic texts are few.
+
+    Texts are counted by their log-odds to two decimals, so that few rows tell of all of them.
+    """
+    shared = kept_out.sparkSession.sparkContext.broadcast(model)
 
+    @F.pandas_udf("double")
+    def score(features: pd.Series) -> pd.Series:
+        return features.map(lambda x: shared.value.score_features(held_features(x))).astype(float)
 
-def language_limits(tried: pd.DataFrame) -> dict[str | None, float]:
-    """Limits for ``tried`` (lang, score, toxic) by language, drawn to that of all (key None) where toxic texts are few."""
+    scored = checkpointed(kept_out.select("lang", "toxic", score("features").alias("score")))
+    odds = F.round(F.log(F.col("score") / (1 - F.col("score"))), 2)
+    tried = scored.groupBy("lang", odds.alias("odds")).agg(
+        F.min("score").alias("low"), F.max("score").alias("high"), F.sum("toxic").alias("toxic"), F.count("*").alias("texts")
+    ).toPandas()
     limits = {None: best_limit(tried)}
     for lang, own in tried.groupby("lang"):
         weight = own["toxic"].sum() / (own["toxic"].sum() + LANGUAGE_TEXTS)
@@ -187,15 +247,15 @@ def language_limits(tried: pd.DataFrame) -> dict[str | None, float]:
 
 
 def best_limit(tried: pd.DataFrame) -> float:
-    """The limit with the best F1 measure for ``tried`` (score, toxic), midway to the next lower score; else 0.5."""
-    ranked = tried.sort_values("score", ascending=False, ignore_index=True)
-    if not ranked["toxic"].sum():
+    """The limit with the best F1 measure for ``tried`` (odds, low, high, toxic, texts), midway to the next lower score; else 0.5."""
+    if not tried["toxic"].sum():
         return 0.5
+    ranked = tried.groupby("odds").agg({"low": "min", "high": "max", "toxic": "sum", "texts": "sum"}).sort_index(ascending=False)
     hits = ranked["toxic"].cumsum()
-    measure = 2 * hits / (np.arange(len(ranked)) + 1 + hits.iloc[-1])
+    measure = 2 * hits / (ranked["texts"].cumsum() + hits.iloc[-1])
     last = int(measure.to_numpy().argmax())
-    below = ranked["score"].iloc[last + 1] if last + 1 < len(ranked) else 0.0
-    return float((ranked["score"].iloc[last] + below) / 2)
+    below = ranked["high"].iloc[last + 1] if last + 1 < len(ranked) else 0.0
+    return float((ranked["low"].iloc[last] + below) / 2)
 
 
 def toxicity(spark: SparkSession, model: TextClassifier, limits: dict[str | None, float]) -> Callable[..., Column]:
