@@ -44,3 +44,12 @@ def test_empty_tables_give_an_empty_corpus(spark, tmp_path, no_docs):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_toxic_documents_are_learned_from_whatever_their_length(spark, tmp_path):
+    # Invented texts; a made-up word stands for an insult, and all labelled texts that hold it are long.
+    texts = [prose(n, 40) if n % 8 else prose(n, 40) + " calm" * 50_000 + " zorgul" for n in range(80)] + [prose(n, 40) + " zorgul" for n in range(80, 90)]
+    docs = spark.createDataFrame([(n, text, "en") for n, text in enumerate(texts)], "doc_id long, text string, lang string")
+    spark.createDataFrame([(n, 1, int(n % 8 == 0)) for n in range(80)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    left = {row.doc_id for row in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).select("doc_id").collect()}
+    assert left == {n for n in range(80) if n % 8}
