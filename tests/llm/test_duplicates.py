@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.conftest import prose
 from tradelake.llm.components import connected_components
-from tradelake.llm.line_templates import drop_recurring_lines
+from tradelake.llm.line_templates import drop_recurring_lines, group_templates, line_templates, text_template
 from tradelake.llm.mixing import mix_sources
 from tradelake.llm.near_duplicates import near_duplicates
 
@@ -118,3 +118,12 @@ def test_sources_reach_their_weights(spark):
     copies = Counter(Counter(row.doc_id for row in found.collect() if row.source == "small").values())
     assert abs(copies[3] / 1000 - 0.224) < 0.05  # Poisson with mean 3
     assert found.orderBy("doc_id").collect() == mix_sources(docs, {"large": 1, "small": 3}).orderBy("doc_id").collect()
+
+
+def test_templates_of_many_texts_equal_those_of_each():
+    texts = [None, "", "\n", " \n ", *[prose(n, 80).replace(" a", "\n") + "\n" * (n % 3) for n in range(30)], "one two 3 four\none two 4 four", "é 😀 x\ry"]
+    found, place, words = group_templates(texts)
+    for n, text in enumerate(texts):
+        count, _, kinds = line_templates(text)
+        expected = set(kinds.ravel().tolist()) | ({text_template(text)} if count.any() else set())
+        assert sorted(expected - {0}) == found[place == n].tolist() and words[n] == count.sum()

@@ -32,6 +32,8 @@ SHORTEST_OPEN = 12
 #: Similarity of a near copy to its original, in runs of so many words.
 COPIED = 0.8
 SHINGLE_WORDS = 5
+#: Texts whose templates are found at once.
+GROUP = 64
 
 _DIGIT = np.array([chr(byte).isdigit() and byte < 128 for byte in range(256)])
 
@@ -71,6 +73,23 @@ def text_template(text: str | None) -> int:
     return int.from_bytes(blake2b((text or "").encode(), digest_size=8).digest(), "little", signed=True) & ~1 | 2
 
 
+def group_templates(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different templates of each of many texts, the places of their texts, and the number of words of every text.
+
+    Templates belong to lines, so those of all texts are found at once.
+    """
+    texts = [text or "" for text in texts]
+    lines = np.array([text.count("\n") + 1 for text in texts])
+    count, _, kinds = line_templates("\n".join(texts))
+    words = np.add.reduceat(count, np.cumsum(lines) - lines)
+    whole = [text_template(text) if some else 0 for text, some in zip(texts, words, strict=True)]
+    found, place = np.append(kinds, np.array(whole, np.int64)), np.append(np.repeat(np.arange(len(texts)), lines * kinds.shape[1]), np.arange(len(texts)))
+    order = np.lexsort((found, place))
+    found, place = found[order], place[order]
+    new = (found != 0) & np.append(True, (found[1:] != found[:-1]) | (place[1:] != place[:-1]))
+    return found[new], place[new], words
+
+
 def recurring_lines(text: str, gone: dict[int, tuple[int, int]]) -> np.ndarray:
     """Whether each line of a text goes. ``gone``: the first document of each recurring template, and its words."""
     words, varied, kinds = line_templates(text)
@@ -106,14 +125,16 @@ def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFra
 
     def templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, words = [], []
-            for text in batch["text"].to_pylist():
-                count, _, kinds = line_templates(text)
-                own.append(np.unique(np.append(kinds, text_template(text) if count.any() else 0)))
-                words.append(count.sum())
-            at = np.repeat(np.arange(len(own)), [len(x) for x in own])
-            rows = pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(at)), "template": pa.array(np.concatenate([np.empty(0, np.int64), *own])), "words": pa.array(np.array(words, np.int64)[at])})
-            yield rows.filter(pa.array(rows["template"].to_numpy() != 0))
+            own, places, words = [], [], []
+            for start in range(0, batch.num_rows, GROUP):
+                found, place, count = group_templates(batch["text"].slice(start, GROUP).to_pylist())
+                own.append(found)
+                places.append(place + start)
+                words.append(count)
+            at = np.concatenate([np.empty(0, np.int64), *places])
+            words = np.concatenate([np.empty(0, np.int64), *words])
+            rows = pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(at)), "template": pa.array(np.concatenate([np.empty(0, np.int64), *own])), "words": pa.array(words[at])})
+            yield rows
 
     ids = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     found = checkpointed(ids.mapInArrow(templates, "doc_id long, template long, words long"))
