@@ -47,6 +47,20 @@ def test_all_labelled_texts_count(spark, monkeypatch):
     assert np.mean(found == [bool(row[3]) for row in rows[1:1000]]) > 0.99
 
 
+def test_every_labelled_text_trains_and_sets_limits(spark):
+    # Invented texts; each toxic one has a made-up word of its own, and each language has few texts.
+    rows = [(n, prose(n, 12) + f" zor{n * 7919}gul" * (n % 8 == 0), f"l{n // 8}", int(n % 8 == 0)) for n in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model, limits = train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert set(limits) == {None, *[row[2] for row in rows]}
+    scores = {0: [], 1: []}
+    for _, text, _, toxic in rows:
+        scores[toxic].append(model.score(text))
+    assert min(scores[1]) > max(scores[0])
+    one = docs.where("toxic = 0 or doc_id = 8")
+    assert train_toxicity(one.drop("toxic"), one.select("doc_id", "toxic"))[1] == {None: 0.5}
+
+
 def test_measures_match_a_plain_count():
     chance = random.Random(3)
     for n in range(200):

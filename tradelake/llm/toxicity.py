@@ -4,7 +4,7 @@ Words and their first and last letters are hashed to embeddings, filters of seve
 over the words, and the strongest answer of each filter in the whole text gives the score. Spark
 trains the model on all labelled texts: each partition goes on from the same model, and the means
 of what they learn are the model of the next round. The limit from which a text counts as toxic is
-set for each language on labelled texts kept out of the training.
+set for each language on all labelled texts too, by scores of models that had not seen them.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,8 +33,13 @@ ROUNDS = 3
 RATE = 0.05
 #: Toxic texts at which the limit of a language lies midway between its own best limit and that of all languages.
 LANGUAGE_TEXTS = 20
-#: Texts are scored so many bytes at a time.
+#: Texts are scored so many words at a time.
 _CHUNK = 1 << 18
+#: Each filter has a row of weights for each word that it covers: the filter of each row, and the place of its word.
+_FILTER = np.concatenate([np.tile(np.arange(n * FILTERS, (n + 1) * FILTERS), width) for n, width in enumerate(WIDTHS)])
+_PLACE = np.concatenate([np.repeat(np.arange(width), FILTERS) for width in WIDTHS])
+#: Rows of parameters that travel together.
+BLOCK = 1024
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -52,37 +57,42 @@ class TextClassifier:
     def __init__(self, seed: int = 5):
         chance = np.random.default_rng(seed)
         self.words = chance.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32)
-        self.filters = {width: chance.normal(0, 0.3, (width, SIZE, FILTERS)).astype(np.float32) for width in WIDTHS}
+        self.filters = np.concatenate([chance.normal(0, 0.3, (width, SIZE, FILTERS)).swapaxes(1, 2).reshape(-1, SIZE) for width in WIDTHS]).astype(np.float32)
         self.floor = np.zeros(FILTERS * len(WIDTHS), np.float32)
         self.weights = np.full(FILTERS * len(WIDTHS), 0.3, np.float32)
         self.bias = np.float32(-2)
 
     def parameters(self) -> np.ndarray:
         """All parameters in rows of ``SIZE``, first those of the buckets."""
-        dense = [self.floor, self.weights, *self.filters.values(), np.full(SIZE, self.bias)]
+        dense = [self.floor, self.weights, self.filters, np.full(SIZE, self.bias, np.float32)]
         return np.concatenate([self.words, *[x.reshape(-1, SIZE) for x in dense]])
 
     def set_parameters(self, rows: np.ndarray) -> None:
         self.words[:], at = rows[:BUCKETS], BUCKETS
-        for value in (self.floor, self.weights, *self.filters.values()):
+        for value in (self.floor, self.weights, self.filters):
             value[:] = rows[at : at + value.size // SIZE].reshape(value.shape)
             at += value.size // SIZE
         self.bias = np.float32(rows[at, 0])
 
     def vectors(self, features: np.ndarray) -> np.ndarray:
-        return sum(self.words[column] for column in features.T)
+        return sum(self.words.take(column, axis=0) for column in features.T)
 
     def answers(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest answer of each filter, and the word where it stands; zeros for a text without words."""
         best, where = np.full(len(self.floor), -np.inf if len(features) else 0, np.float32), np.zeros(len(self.floor), np.int64)
         for start in range(0, len(features), _CHUNK):
             count = min(_CHUNK, len(features) - start)
-            vectors = self.vectors(features[start : start + count + max(WIDTHS) - 1])  # pieces overlap by the widest filter
-            vectors = np.concatenate([vectors, np.zeros((max(WIDTHS) - 1, SIZE), np.float32)])
-            for n, weights in enumerate(self.filters.values()):
-                found = sum(vectors[k : k + count] @ weights[k] for k in range(len(weights)))
-                at, own = found.argmax(axis=0), slice(n * FILTERS, (n + 1) * FILTERS)
-                top = found[at, np.arange(FILTERS)]
+            vectors = np.zeros((count + max(WIDTHS) - 1, SIZE), np.float32)
+            held = features[start : start + len(vectors)]  # pieces overlap by the widest filter
+            vectors[: len(held)] = self.vectors(held)
+            parts, row = self.filters @ vectors.T, 0
+            for n, width in enumerate(WIDTHS):
+                found = parts[row : row + FILTERS, :count]
+                for k in range(1, width):
+                    found += parts[row + k * FILTERS : row + (k + 1) * FILTERS, k : k + count]
+                row += width * FILTERS
+                at, own = found.argmax(axis=1), slice(n * FILTERS, (n + 1) * FILTERS)
+                top = found[np.arange(FILTERS), at]
                 where[own] = np.where(top > best[own], at + start, where[own])
                 best[own] = np.maximum(best[own], top)
         return best, where
@@ -100,13 +110,13 @@ class TextClassifier:
         # A bucket counts as seen four times more, at the overall share: rare ones then say little.
         odds = np.log((toxic + 4 * share) / (clean + 4 * (1 - share))) - np.log(share / (1 - share))
         self.words[:, 0] += np.clip(odds, -1, 4) / 4
-        for weights in self.filters.values():
-            weights[0, 0] = np.abs(weights[0, 0]) + 0.5
+        first = _PLACE == 0
+        self.filters[first, 0] = np.abs(self.filters[first, 0]) + 0.5
 
     def train(self, texts: list[np.ndarray], labels: np.ndarray, passes: int, rate: float = RATE, seed: int = 5) -> None:
         """Fit to feature rows of texts, going on from the present parameters."""
         chance = np.random.default_rng(seed)
-        dense = [self.floor, self.weights, *self.filters.values()]
+        dense = [self.floor, self.weights, self.filters]
         past, past_words, past_bias = [np.full_like(x, 1e-3) for x in dense], np.full(BUCKETS, 1e-3, np.float32), 1e-3
         for _ in range(passes):
             order = chance.permutation(len(texts))
@@ -123,18 +133,12 @@ class TextClassifier:
                     steps[0] += back
                     steps[1] += error * active
                     bias_step += error
-                    for n, (width, weights) in enumerate(self.filters.items()):
-                        own = slice(n * FILTERS, (n + 1) * FILTERS)
-                        for k in range(width):
-                            at = where[own] + k
-                            inside = at < len(texts[i])
-                            vectors = self.vectors(texts[i][np.where(inside, at, 0)]) * inside[:, None]
-                            steps[2 + n][k] += vectors.T * back[own]
-                            real = inside & (back[own] != 0)
-                            change = (weights[k] * back[own]).T[real]
-                            for column in texts[i][at[real]].T:
-                                rows.append(column)
-                                changes.append(change)
+                    at = where[_FILTER] + _PLACE
+                    real = np.flatnonzero((at < len(texts[i])) & (back[_FILTER] != 0))
+                    words, share = texts[i][at[real]], back[_FILTER[real], None]
+                    steps[2][real] += self.vectors(words) * share
+                    rows.append(words)
+                    changes.append(self.filters[real] * share)
                 for value, step, sums in zip(dense, steps, past, strict=True):
                     sums += step**2
                     value -= rate * step / np.sqrt(sums)
@@ -142,23 +146,35 @@ class TextClassifier:
                 self.bias -= np.float32(rate * bias_step / past_bias**0.5)
                 if rows:
                     at, change = np.concatenate(rows), np.concatenate(changes)
-                    own, place = np.unique(at, return_inverse=True)
-                    total = np.zeros((len(own), SIZE), np.float32)
-                    np.add.at(total, place, change)
-                    past_words[own] += (total**2).mean(axis=1)
-                    self.words[own] -= rate * total / np.sqrt(past_words[own])[:, None]
+                    ranked = np.argsort(at, axis=None, kind="stable")
+                    own, first = np.unique(at.ravel()[ranked], return_index=True)
+                    if len(own):
+                        total = np.add.reduceat(change[ranked // at.shape[1]], first, axis=0)
+                        past_words[own] += (total**2).mean(axis=1)
+                        self.words[own] -= rate * total / np.sqrt(past_words[own])[:, None]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier, dict[str | None, float]]:
     """A classifier learned from documents (doc_id, text, lang) with ``labels`` (doc_id, toxic), and limits by language.
 
-    All labelled texts count: four fifths train the classifier, the others set the limits; the key
-    None has the limit of other languages. Null labels are ignored; without both classes the
-    classifier stays as it starts.
+    All labelled texts train the classifier, and all set the limits: each half of them is scored by
+    a classifier that learned from the other half. The key None has the limit of other languages.
+    Null labels are ignored; without both classes the classifier stays as it starts, and without
+    both in each half the limit is 0.5.
     """
-    rows, model = labelled_features(docs, labels), TextClassifier()
-    learned = rows.where("not kept_out")
-    texts, toxic = learned.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rows = labelled_features(docs, labels)
+    halves = {row["half"]: (row["texts"], row["toxic"]) for row in rows.groupBy("half").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).collect()}
+    texts, toxic = (sum(counts) for counts in zip((0, 0), *halves.values()))
+    model = trained_classifier(rows, texts, toxic)
+    if len(halves) < 2 or not all(0 < toxic < texts for texts, toxic in halves.values()):
+        return model, {None: 0.5}
+    scored = [scored_features(rows.where(F.col("half") != half), trained_classifier(rows.where(F.col("half") == half), *halves[half])) for half in (0, 1)]
+    return model, language_limits(scored[0].unionByName(scored[1]))
+
+
+def trained_classifier(learned: DataFrame, texts: int, toxic: int) -> TextClassifier:
+    """A classifier learned from features (toxic, features) of so many texts, of which so many are toxic."""
+    model = TextClassifier()
     if 0 < toxic < texts:
         seen = learned.mapInArrow(bucket_texts, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean"), F.sum("toxic"))
         counts = np.zeros((2, BUCKETS))
@@ -168,21 +184,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier,
         passes = min(PASSES[1], max(PASSES[0], STEPS * BATCH // texts))
         for number in range(ROUNDS):
             train_round(learned, model, -(-passes // ROUNDS), RATE / (number + 1))
-    return model, language_limits(rows.where("kept_out"), model)
+    return model
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents, dealt by doc_id: lang, toxic, kept_out of the training, and the words' buckets of 16 bits."""
+    """Labelled documents, dealt by doc_id: lang, toxic, half (0 or 1), and the words' buckets of 16 bits."""
 
     @F.pandas_udf("binary")
     def buckets(text: pd.Series) -> pd.Series:
         return text.map(lambda x: text_features(x).tobytes())
 
-    labelled = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).dropDuplicates(["doc_id"])
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string")).join(labelled, "doc_id")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = texts.repartition(1 + size // PART_BYTES, "doc_id").sortWithinPartitions("doc_id", "text")
-    return checkpointed(dealt.select("lang", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4).alias("kept_out"), buckets("text").alias("features")))
+    labelled = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(labelled.dropDuplicates(["doc_id"]), "doc_id")
+    parts = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // PART_BYTES
+    # Both sides are dealt to the parts before they meet, so that the texts are shuffled once.
+    dealt = texts.repartition(parts, "doc_id").join(labelled.repartition(parts, "doc_id").dropDuplicates(["doc_id"]), "doc_id")
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")
+    return checkpointed(dealt.sortWithinPartitions("doc_id", "text").select("lang", "toxic", half, buckets("text").alias("features")))
 
 
 def held_features(features: bytes) -> np.ndarray:
@@ -202,7 +221,6 @@ def bucket_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_round(learned: DataFrame, model: TextClassifier, passes: int, rate: float) -> None:
     """Every partition trains a copy of the model; a parameter becomes the mean of the copies that changed it."""
     shared = learned.sparkSession.sparkContext.broadcast(model)  # of fixed size: 2 MB
-    names = [f"value{k}" for k in range(SIZE)]
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
@@ -214,27 +232,48 @@ def train_round(learned: DataFrame, model: TextClassifier, passes: int, rate: fl
             own.train(texts, np.array(labels, np.float32), passes, rate)
             values = own.parameters()
             changed = np.flatnonzero((values != shared.value.parameters()).any(axis=1))
-            yield pa.record_batch([pa.array(changed), *[pa.array(column) for column in values[changed].T.astype(float)]], ["place", *names])
-
-    copies = learned.mapInArrow(trained, "place long, " + ", ".join(f"{name} double" for name in names))
-    means = copies.groupBy("place").agg(*[F.avg(name).alias(name) for name in names]).toPandas()  # as many rows as the model has
+            blocks, starts = np.unique(changed // BLOCK, return_index=True)
+            places = np.split(changed, starts[1:])
+            yield pa.record_batch({
+                "block": pa.array(blocks, pa.int64()),
+                "places": pa.array([place.astype("<i8").tobytes() for place in places], pa.binary()),
+                "values": pa.array([values[place].astype("<f4").tobytes() for place in places], pa.binary()),
+            })
+
+    def averaged(copies: pa.Table) -> pa.Table:
+        start = copies["block"][0].as_py() * BLOCK
+        total, count = np.zeros((BLOCK, SIZE)), np.zeros(BLOCK, np.int64)
+        for places, values in zip(copies["places"], copies["values"], strict=True):
+            own = np.frombuffer(places.as_buffer(), "<i8") - start
+            total[own] += np.frombuffer(values.as_buffer(), "<f4").reshape(-1, SIZE)
+            count[own] += 1
+        held = np.flatnonzero(count)
+        means = (total[held] / count[held, None]).astype("<f4")
+        return pa.table({"places": pa.array([(held + start).astype("<i8").tobytes()], pa.binary()), "means": pa.array([means.tobytes()], pa.binary())})
+
+    copies = learned.mapInArrow(trained, "block long, places binary, values binary")
     values = model.parameters()
-    values[means["place"].to_numpy()] = means[names].to_numpy()
+    for row in copies.groupBy("block").applyInArrow(averaged, "places binary, means binary").collect():  # together as large as the model
+        values[np.frombuffer(row["places"], "<i8")] = np.frombuffer(row["means"], "<f4").reshape(-1, SIZE)
     model.set_parameters(values)
 
 
-def language_limits(kept_out: DataFrame, model: TextClassifier) -> dict[str | None, float]:
-    """Limits for texts (lang, toxic, features) by language, drawn to that of all (key None) where toxic texts are few.
-
-    Texts are counted by their log-odds to two decimals, so that few rows tell of all of them.
-    """
-    shared = kept_out.sparkSession.sparkContext.broadcast(model)
+def scored_features(rows: DataFrame, model: TextClassifier) -> DataFrame:
+    """Language, label and score of texts (lang, toxic, features)."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(features: pd.Series) -> pd.Series:
         return features.map(lambda x: shared.value.score_features(held_features(x))).astype(float)
 
-    scored = checkpointed(kept_out.select("lang", "toxic", score("features").alias("score")))
+    return checkpointed(rows.select("lang", "toxic", score("features").alias("score")))
+
+
+def language_limits(scored: DataFrame) -> dict[str | None, float]:
+    """Limits for texts (lang, toxic, score) by language, drawn to that of all (key None) where toxic texts are few.
+
+    Texts are counted by their log-odds to two decimals, so that few rows tell of all of them.
+    """
     odds = F.round(F.log(F.col("score") / (1 - F.col("score"))), 2)
     tried = scored.groupBy("lang", odds.alias("odds")).agg(
         F.min("score").alias("low"), F.max("score").alias("high"), F.sum("toxic").alias("toxic"), F.count("*").alias("texts")
