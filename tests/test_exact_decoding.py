@@ -20,10 +20,33 @@ from tradelake.operators.audit import _falsy
 from tradelake.operators.encode import decimal_text
 from tradelake.operators.envelopes import decode_envelopes
 from tradelake.operators.logs import filter_logs
+from tradelake.operators.validate import validate_payloads
 
 UTC = dt.timezone.utc
 
 
+def test_a_message_is_parsed_and_judged_once(spark):
+    messages = spark.createDataFrame([], "value binary")
+    plan = validate_payloads(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert plan.count(C.USUAL_TIMESTAMP) == 1
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_usual_timestamps_are_read_as_all_others(spark, zone):
+    times = ["2026-03-02T10:20:30", "1582-10-10 00:00:00.5", "0002-01-01T00:00:00.123456", "9998-12-31T23:59:59", "2026-02-30T00:00:00",
+             "2026-03-02T24:00:00", "2026-03-02T10:20:60", "0001-01-01T00:00:00", "9999-12-31T23:59:59", "0000-05-01T00:00:00"]
+    rows = spark.createDataFrame([(time + own,) for time in times for own in ("Z", "+00:00", "-17:59", "+05:30", "+18:30")], "text string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = rows.select("text", F.unix_micros(C.parse_event_timestamp(F.lit("STRING"), F.col("text"))).alias("one"),
+                            F.unix_micros(C._iso_timestamp(F.col("text"))).alias("other")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [row.one for row in found] == [row.other for row in found] and sum(row.one is not None for row in found) > 20
+
+
 def test_only_one_json_document_passes(spark):
     texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1},0', '{"a": 1},0]', '{"a": 1},0] junk', '{"a": 1}]', '{"a": 1} x', "[1,2]", "1,2", "", "{", "7"]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", json_document(F.col("text")).isNotNull().alias("ok"))

@@ -52,6 +52,9 @@ ISO_TIMESTAMP = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(?:(?<=\.\d{6})\d+)?([Zz]|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?\z"
 )
+# The usual form, which a timestamp cast takes as it is: whole seconds or up to six digits more, and a zone.
+# The first and last years are left out, as the zone may lead out of them.
+USUAL_TIMESTAMP = r"^(?!000[01]|9999)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
 DIGITS = r"^\d+\z"
 # Epoch numbers above this are milliseconds, below it seconds.
 EPOCH_MILLIS_ABOVE = 20_000_000_000
@@ -143,6 +146,7 @@ def parse_event_timestamp(kind: Column, text: Column) -> Column:
     as_long = text.try_cast("long")
     return (
         F.when(_is_string(kind) & text.rlike(DIGITS), _epoch_timestamp(as_long))
+        .when(_is_string(kind) & text.rlike(USUAL_TIMESTAMP), text.try_cast("timestamp"))
         .when(_is_string(kind), _iso_timestamp(text))
         .when(_is_integer(kind), _epoch_timestamp(as_long))
     )
@@ -150,7 +154,7 @@ def parse_event_timestamp(kind: Column, text: Column) -> Column:
 
 @dataclass(frozen=True)
 class ContractColumns:
-    """Expressions over the ``_k_*`` / ``_s_*`` field columns."""
+    """Expressions over the ``_v_*`` value columns."""
 
     violations: Column  # array<string> of failed rule codes, empty when valid
     event_id: Column
@@ -229,9 +233,17 @@ class Contract:
 TRADE_CONTRACT = Contract()
 
 
-def contract_columns(contract: Contract = TRADE_CONTRACT) -> ContractColumns:
-    """The field rules of ``contract`` over the columns made by :func:`field_columns`."""
-    values = {name: contract.rule(name).value(F.col(f"_k_{name}"), F.col(f"_s_{name}")) for name in FIELDS}
+def value_columns(contract: Contract = TRADE_CONTRACT) -> list[tuple[str, Column]]:
+    """Per contract field, its value (``_v_<field>``) by the rules of ``contract``, over the columns made by :func:`field_columns`.
+
+    Selecting these as columns applies each rule once.
+    """
+    return [(f"_v_{name}", contract.rule(name).value(F.col(f"_k_{name}"), F.col(f"_s_{name}"))) for name in FIELDS]
+
+
+def contract_columns() -> ContractColumns:
+    """Verdict on the values made by :func:`value_columns`."""
+    values = {name: F.col(f"_v_{name}") for name in FIELDS}
     violations = F.array_compact(F.array(*[F.when(value.isNull(), F.lit(name)) for name, value in values.items()]))
     return ContractColumns(
         violations=violations,

@@ -24,8 +24,17 @@ def json_document(text: Column) -> Column:
     the last value when ``spark.sql.variant.allowDuplicateKeys`` is on (see
     :func:`tradelake.session.apply_required_settings`).
     """
+    return sole_document(wrapped_document(text), text)
+
+
+def wrapped_document(text: Column) -> Column:
+    """Variant of the array that :func:`json_document` describes; as a column of its own it is parsed once."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def sole_document(wrapped: Column, text: Column) -> Column:
+    """The document in an array by :func:`wrapped_document`, or null when the text holds anything else."""
     tail = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), tail.cast("string"), F.lit("]")))
     return F.when(
         F.try_variant_get(wrapped, "$[1]", "bigint") == tail,
         F.try_variant_get(wrapped, "$[0]", "variant"),

@@ -68,9 +68,9 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
         .when(F.col("_k_event_id") == "STRING", F.col("_s_event_id"))
         .otherwise(F.col("_id_json"))
     )
-    parsed = staged.withColumn("found_id", F.when(F.col("is_object"), found)).withColumn(
-        "_violations", C.contract_columns().violations
-    ).drop("_doc", "_id_json")
+    values = C.value_columns()
+    valued = staged.select("*", F.when(F.col("is_object"), found).alias("found_id"), *[c.alias(n) for n, c in values])
+    parsed = valued.withColumn("_violations", C.contract_columns().violations).drop("_doc", "_id_json", *[n for n, _ in values])
     return fence(parsed, keep=[c for c in numbered.columns if c != "line"])
 
 
