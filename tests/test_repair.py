@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelake.functions.contract import TRADE_CONTRACT, Contract, DecimalRule, TextRule, TimeRule
+from tradelake.operators.rollups import minute_aggregates
 from tradelake.operators.validate import validate_payloads
 from tradelake.plans import ingest, repair, runs
 from tradelake.plans.common import run_clock
@@ -137,3 +138,7 @@ def test_daily_runs_report_each_day_and_repeat_without_change(spark, small_dir,
     assert {row.run_date: row.asDict() for row in runs.run_report(spark, pipeline, ledger).collect()} == found
     timed = lambda rows: [row.split("processing_time_ms")[0] for row in rows]
     assert [timed(sorted(map(str, table.read(spark).collect()))) for table in tables] == [timed(rows) for rows in before]
+    # The rollup states hold every event once, and silver is what the events give.
+    assert runs.rollup_states(pipeline).read(spark).agg({"event_count": "sum"}).first()[0] == pipeline.bronze.read(spark).count()
+    silver, events = pipeline.silver.read(spark), minute_aggregates(pipeline.bronze.read(spark), F.lit(None))
+    assert silver.drop("updated_at").exceptAll(events.drop("updated_at")).isEmpty()

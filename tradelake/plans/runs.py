@@ -4,12 +4,15 @@ Each run ingests one day's arrivals of both transports, refreshes the silver dat
 notes its totals in the ledger.  The ledger first notes a run's clock.  A run that stopped is
 repeated with the same clock, so the events that it had stored already still count as its own, and
 every other table holds one partition per run that is replaced.  A finished run is not done again.
+
+Refreshes merge rollup states, which are kept beside the silver table, so that the events stored
+before are read for them once and not on every day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql.window import Window
 from tradelake.functions.times import utc_date, utc_literal
 from tradelake.operators.logs import default_counters
 from tradelake.operators.outcomes import push_outcomes, trade_outcomes
+from tradelake.operators.rollup_states import BASE_BATCH, RollupStates
 from tradelake.operators.silver import bronze_for_dates
 from tradelake.plans.common import clock_column, run_clock, tables
 from tradelake.plans.jobs import Pipeline, ingest_batch, reached_counts, run_refresh
@@ -64,6 +68,10 @@ def arrivals_of(df: DataFrame, day: dt.date) -> DataFrame:
     return df.filter((F.col("received_at") >= utc_literal(midnight)) & (F.col("received_at") < utc_literal(midnight + dt.timedelta(days=1))))
 
 
+def rollup_states(pipeline: Pipeline) -> RollupStates:
+    return RollupStates(f"{pipeline.silver.root}_states")
+
+
 def run_day(spark: SparkSession, pipeline: Pipeline, ledger: RunLedger, day: dt.date, messages: DataFrame, requests: DataFrame) -> None:
     """Ingest one day's arrivals and refresh what they touch; a day that is done stays as it is."""
     run = (day - EPOCH).days
@@ -73,13 +81,16 @@ def run_day(spark: SparkSession, pipeline: Pipeline, ledger: RunLedger, day: dt.
         return
     if found is None:
         ledger.note(spark, run, day, clock)
+    states = rollup_states(pipeline)
     outcomes = trade_outcomes(arrivals_of(messages, day)).unionByName(push_outcomes(arrivals_of(requests, day)))
-    report = ingest_batch(spark, outcomes, pipeline, batch_id=run, clock=clock, start=reached_counts(spark, pipeline.metrics, run))
+    report = ingest_batch(spark, outcomes, pipeline, batch_id=run, clock=clock, start=reached_counts(spark, pipeline.metrics, run),
+                          states=states)
     silver_rows = run_refresh(spark, pipeline.bronze, pipeline.silver, pipeline.logs, dates=report.touched_dates, clock=clock,
-                              batch_id=run, log_batch=refresh_log_batch(run))
+                              batch_id=run, log_batch=refresh_log_batch(run), states=states)
     new = 0
     if report.touched_dates:
-        new = bronze_for_dates(spark, pipeline.bronze, report.touched_dates).filter(F.col("ingested_at") == clock_column(clock)).count()
+        appended = replace(pipeline.bronze, base=None)  # runs never add to the base
+        new = bronze_for_dates(spark, appended, report.touched_dates).filter(F.col("ingested_at") == clock_column(clock)).count()
     ledger.note(spark, run, day, clock, {
         "received": report.messages, "accepted": report.accepted, "rejected": report.messages - report.accepted,
         "new_events": new, "touched_dates": len(report.touched_dates), "silver_rows": silver_rows,
@@ -107,6 +118,7 @@ def run_all_days(spark: SparkSession, tables_dir: str, pipeline: Pipeline, ledge
     t = tables(spark, tables_dir)
     messages, requests = t("trade_messages"), t("push_requests")
     days = messages.select("received_at").unionByName(requests.select("received_at")).select(utc_date(F.col("received_at")).alias("day"))
+    rollup_states(pipeline).add(pipeline.bronze.read(spark), BASE_BATCH)
     for day in sorted(row["day"] for row in days.distinct().collect() if row["day"]):  # one value per calendar day
         run_day(spark, pipeline, ledger, day, messages, requests)
 
