@@ -4,11 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tradelake.llm.packing import SEQUENCE_LENGTH, best_fit, cross, evolve, pack_documents
 from tradelake.llm.token_files import BLOCK_WORDS, id_counts, pack_ids, read_token_files, unpack_ids, unpack_range, write_token_files
-from tradelake.llm.tokens import TextEncoder
+from tradelake.llm.tokens import RUN_BYTES, TextEncoder, text_runs
 
 
 def own_ids(vocabulary, text):
@@ -28,6 +29,27 @@ def test_encoder_gives_the_tokenizers_ids(vocabulary, odd_rows):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own_ids(vocabulary, text)
 
 
+def test_texts_encoded_together_keep_their_own_ids(vocabulary):
+    chance = random.Random(3)
+    parts = ["'", "'s", "'re", "'l", "l", "S", " ", "  ", "\n", "\u00a0", "\u3000", "\0", "é", "語", "😀", "7", "½", "!", "<|endoftext|>", "word"]  # made up
+    texts = [None, "", *("".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(3000)), "'", "it'", "s"]
+    encoder = TextEncoder(vocabulary)
+    tokenizer = Tokenizer.from_file(vocabulary)
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+    ids, ends = encoder.encode_all(texts, 2)
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected and ends[-1] == len(ids)
+    tokenizer.encode_special_tokens = True
+    ids, ends = encoder.encode_all(texts, plain=True)
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_text_runs_hold_every_text_in_order():
+    texts = ["a" * RUN_BYTES, None, "", "b", "é" * RUN_BYTES, "c", None]
+    runs = list(text_runs(pa.array(texts)))
+    assert len(runs) > 1 and sum(runs, []) == texts
+    assert list(text_runs(pa.array([], pa.string()))) == []
+
+
 def test_packing_places_every_token_once(spark, odd_docs, odd_rows, vocabulary):
     found = pack_documents(odd_docs, vocabulary).toPandas()
     expected = []

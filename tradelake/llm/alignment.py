@@ -97,8 +97,9 @@ class Aligner:
     def tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both sides for each text; none if a side does not give back the text's bytes after a space."""
         out, nothing = [], np.empty(0, np.uint32)
-        for text, b in zip(texts, self.pieces.encode([text or "" for text in texts], num_threads=1), strict=True):
-            a = np.frombuffer(self.encoder.encode_plain(f" {text}"), "<u4") if text else nothing
+        ids, ends = self.encoder.encode_all([text and f" {text}" for text in texts], plain=True)
+        sides = np.split(ids, ends[:-1]), self.pieces.encode([text or "" for text in texts], num_threads=1)
+        for text, a, b in zip(texts, *sides, strict=True):
             whole = f" {text}".encode()
             # Byte-level tokens can leave out bytes that the vocabulary lacks, but never change any.
             same = text and self.sizes_a[a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole

@@ -14,13 +14,14 @@ import random
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tradelake.llm.tokens import text_encoder, vocabulary_path
+from tradelake.llm.tokens import text_encoder, text_runs, vocabulary_path
 from tradelake.plans.common import checkpointed
 
 SEQUENCE_LENGTH = 2048
@@ -82,18 +83,16 @@ def pack_shards(pieces: DataFrame, length: int) -> DataFrame:
 
 def cut_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int) -> DataFrame:
     """The pieces of each document's ids: all of ``length`` tokens but the first, which may be shorter."""
-    end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode(text.as_py()) + end
-                total = len(ids) // 4
-                bounds = [0, *range((total - 1) % length + 1, total + 1, length)]
+            rows, encoded = [], (encoder.encode_all(texts, end_id) for texts in text_runs(batch["text"]))
+            documents = (own for ids, ends in encoded for own in np.split(ids, ends[:-1]))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), documents, strict=True):
+                bounds = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
                 for piece, (start, stop) in enumerate(zip(bounds, bounds[1:], strict=False)):
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop])))
             if rows:
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tradelake.llm.tokens import text_encoder, vocabulary_path
+from tradelake.llm.tokens import text_encoder, text_runs, vocabulary_path
 from tradelake.plans.common import checkpointed
 
 #: Ids in a word by selector (0 is unused); each is 60 // count bits wide. 15 is the escape.
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0])
 ESCAPE = 15
 BLOCK_WORDS = 128
-#: Ids that are coded at a time.
+#: Ids that are read at a time.
 _CHUNK = 1 << 20
 
 
@@ -111,30 +111,25 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     A null or empty text is its end id alone. Rows that share a doc_id are written in the order
     of their texts; a null doc_id comes first. Other columns are ignored.
     """
-    vocabulary, end = vocabulary_path(vocabulary), end_id.to_bytes(4, "little")
+    vocabulary = vocabulary_path(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, row = text_encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
-            doc_ids, texts, at = batch["doc_id"], batch["text"], 0
-            while at < len(texts):
-                held, size, first = [], 0, at
-                while at < len(texts) and size < _CHUNK:
-                    held.append(encoder.encode(texts[at].as_py()) + end)
-                    size += len(held[-1]) // 4
-                    at += 1
-                ends = np.cumsum([len(ids) // 4 for ids in held])
-                words, stops = pack_ids(np.frombuffer(b"".join(held), "<u4"), ends)
+            first = 0
+            for texts in text_runs(batch["text"]):
+                count = len(texts)
+                words, stops = pack_ids(*encoder.encode_all(texts, end_id))
                 before = np.cumsum(id_counts(words)) - id_counts(words)
                 spans = list(zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True))
                 yield pa.record_batch({
-                    "part": pa.array([part] * len(held), pa.int32()),
-                    "row": pa.array(range(row, row + len(held)), pa.int64()),
-                    "doc_id": doc_ids.slice(first, len(held)),
+                    "part": pa.array([part] * count, pa.int32()),
+                    "row": pa.array(range(row, row + count), pa.int64()),
+                    "doc_id": batch["doc_id"].slice(first, count),
                     "words": pa.array([words[a:b].astype("<u8").tobytes() for a, b in spans], pa.binary()),
                     "blocks": pa.array([before[a:b:BLOCK_WORDS] - before[a] for a, b in spans], pa.list_(pa.int64())),
                 })
-                row += len(held)
+                first, row = first + count, row + count
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(run, "part int, row long, doc_id long, words binary, blocks array<long>").write.parquet(path)
